@@ -55,8 +55,18 @@ def feature_columns(matrix: DataFrame, label: str = LABEL, id_col: str = ID) ->
 
 
 def seeded_hash(seed: int, purpose: str, *cols) -> F.Column:
-    """A 64-bit hash of the row key, independent per seed and purpose."""
-    return F.xxhash64(F.lit(int(seed)), F.lit(purpose), *[F.col(c) if isinstance(c, str) else c for c in cols])
+    """A 60-bit non-negative hash of the row key, independent per seed and
+    purpose: the leading 15 hex digits of md5('<seed>:<purpose>:<key>...').
+
+    md5 of the same text is the same in every engine, so the split, sample
+    and examples can be reproduced outside Spark; its ordering agrees with
+    the ordering of the full digest text up to 60-bit ties, which are broken
+    by the id and then by the whole row.
+    """
+    parts = [F.lit(f"{int(seed)}:{purpose}")]
+    for c in cols:
+        parts += [F.lit(":"), (F.col(c) if isinstance(c, str) else c).cast("string")]
+    return F.conv(F.substring(F.md5(F.concat(*parts)), 1, 15), 16, 10).cast("bigint")
 
 
 def row_hash(df: DataFrame) -> F.Column:
@@ -75,14 +85,15 @@ def ordered_positions(df: DataFrame, key: str, ties, partition_cols=(), bits: in
     """0-based position of each row, ordered by the hash column ``key`` then
     ``ties``, within each ``partition_cols`` group.
 
-    Rows are split into 2**bits buckets by the leading bits of ``key`` (so
-    bucket order follows key order), numbered within their bucket in parallel,
+    ``key`` must be a non-negative 60-bit hash (``seeded_hash``).  Rows are
+    split into 2**bits buckets by its leading bits (so bucket order follows
+    key order), numbered within their bucket in parallel,
     and shifted by the number of rows in earlier buckets.  The offset table
     has at most 2**bits rows per group, a bound fixed by ``bits``, so it is
     broadcast.
     """
     parts = list(partition_cols)
-    bucket = F.shiftright(F.col(key), 64 - bits).alias("_bucket")
+    bucket = F.shiftright(F.col(key), 60 - bits).alias("_bucket")
     b = df.select("*", bucket)
     w = Window.partitionBy(*parts, "_bucket").orderBy(F.col(key), *[F.col(t) for t in ties])
     ranked = b.withColumn("_in_bucket", F.row_number().over(w) - 1)
@@ -90,8 +101,8 @@ def ordered_positions(df: DataFrame, key: str, ties, partition_cols=(), bits: in
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*parts, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (ranked.join(F.broadcast(offsets), [*parts, "_bucket"])
-            .withColumn(pos_col, (F.col("_offset") + F.col("_in_bucket")).cast("long"))
-            .drop("_bucket", "_in_bucket", "_offset"))
+            .select(*[F.col(c) for c in df.columns],
+                    (F.col("_offset") + F.col("_in_bucket")).cast("long").alias(pos_col)))
 
 
 def test_quotas(class_sizes: dict, test_size: float) -> dict:
