@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from mergelens.operators.dataset import ID, LABEL, INDICATOR_PREFIX, row_hash
 from mergelens.operators.model import top_features
 from mergelens.operators.reports import APPROX_ACCURACY
+from mergelens.operators.scoring import python_partitions
 
 LEAF_SCHEMA = ("tree_id INT, leaf_id INT, value DOUBLE, feats ARRAY<INT>, lo ARRAY<DOUBLE>, "
                "hi ARRAY<DOUBLE>, z ARRAY<DOUBLE>")
@@ -89,10 +90,17 @@ def leaf_paths(nodes: DataFrame) -> DataFrame:
     return cols.groupBy("tree_id").applyInPandas(_tree_leaf_paths, LEAF_SCHEMA)
 
 
-def forest_arrays(rows, n_trees: int) -> dict:
+def forest_arrays(paths, n_trees: int) -> dict:
     """Leaf paths of (a block of) the forest as dense arrays grouped by the
     number of distinct features d on the path.  Plain NumPy data, so it
-    broadcasts without the library installed on the executors."""
+    broadcasts without the library installed on the executors.
+
+    ``paths`` is a pandas frame (or a list of dicts) of ``leaf_paths`` rows.
+    """
+    if isinstance(paths, pd.DataFrame):
+        rows = paths.to_dict("records")
+    else:
+        rows = list(paths)
     by_d: dict[int, list] = {}
     for r in rows:
         by_d.setdefault(len(r["feats"]), []).append(r)
@@ -103,10 +111,10 @@ def forest_arrays(rows, n_trees: int) -> dict:
             const += float(v.sum())
             base += float(v.sum())
             continue
-        feats = np.array([r["feats"] for r in rs], dtype=np.int64)
-        lo = np.array([r["lo"] for r in rs], dtype=float)
-        hi = np.array([r["hi"] for r in rs], dtype=float)
-        z = np.array([r["z"] for r in rs], dtype=float)
+        feats = np.array([list(r["feats"]) for r in rs], dtype=np.int64)
+        lo = np.array([list(r["lo"]) for r in rs], dtype=float)
+        hi = np.array([list(r["hi"]) for r in rs], dtype=float)
+        z = np.array([list(r["z"]) for r in rs], dtype=float)
         base += float((v * z.prod(axis=1)).sum())
         x, w = np.polynomial.legendre.leggauss((d + 1) // 2)
         groups.append((feats, lo, hi, z, v, (x + 1) / 2, w / 2))
@@ -179,18 +187,19 @@ def _explain_partitions(broadcast_paths, features, id_col):
     return run
 
 
-def shapley_attributions(rows: DataFrame, nodes: DataFrame, features, id_col: str = ID,
-                         max_block_entries: int = 5_000_000) -> DataFrame:
+def shapley_attributions(rows: DataFrame, nodes: DataFrame | None, features, id_col: str = ID,
+                         max_block_entries: int = 5_000_000, paths: DataFrame | None = None) -> DataFrame:
     """One row per (input row, model feature): id, feature, value, phi,
     base_value and prediction, with base_value + sum(phi) = prediction.
 
-    ``nodes`` is the forest's node table (``node_table``).  The forest is
+    ``nodes`` is the forest's node table (``node_table``); pass ``paths``
+    instead when its ``leaf_paths`` are already stored.  The forest is
     broadcast in blocks of whole trees holding at most
     ``max_block_entries`` path entries each.
     """
     spark = rows.sparkSession
     features = list(features)
-    paths = leaf_paths(nodes)
+    paths = leaf_paths(nodes) if paths is None else paths
     sizes = (paths.groupBy("tree_id").agg(F.sum(F.size("feats") + 1).alias("entries"))
              .orderBy("tree_id").collect())  # one small row per tree
     n_trees = len(sizes)
@@ -208,11 +217,11 @@ def shapley_attributions(rows: DataFrame, nodes: DataFrame, features, id_col: st
     # top-k and would otherwise sit in one partition.
     data = (rows.select(F.col(id_col).alias("id"), row_hash(rows.select(id_col, *features)).alias("_rh"),
                         *[F.col(f).cast("double").alias(f) for f in features])
-            .repartition(spark.sparkContext.defaultParallelism * 4, "id", "_rh"))
+            .repartition(python_partitions(spark), "id", "_rh"))
     parts = []
     for block in blocks:
-        block_rows = paths.where(F.col("tree_id").isin(block)).collect()
-        forest = forest_arrays([r.asDict() for r in block_rows], n_trees)
+        block_rows = paths.where(F.col("tree_id").isin(block)).toPandas()
+        forest = forest_arrays(block_rows, n_trees)
         handle = spark.sparkContext.broadcast(forest)
         parts.append(data.mapInPandas(_explain_partitions(handle, features, "id"), ATTRIBUTION_SCHEMA))
     out = parts[0]

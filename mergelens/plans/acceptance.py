@@ -17,7 +17,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mergelens.operators import attribution, metrics, model as forest, permutation
+from mergelens.operators import attribution, metrics, model as forest, permutation, scoring
 from mergelens.operators.dataset import (
     ID,
     LABEL,
@@ -41,11 +41,22 @@ SAMPLE_ROWS = 2000
 
 @dataclass
 class TrainedModel:
-    """A committed model attempt and what it was trained on."""
+    """A committed model attempt and what it was trained on.
+
+    The MLlib model object is loaded only when asked for: scoring and
+    explanations work from the forest's node table, so most jobs never
+    deserialise the whole model on the driver.
+    """
     path: str
-    model: RandomForestClassificationModel
     features: list[str]
     matrix: DataFrame  # model matrix with the split column, read from the attempt
+    _model: RandomForestClassificationModel | None = None
+
+    @property
+    def model(self) -> RandomForestClassificationModel:
+        if self._model is None:
+            self._model = RandomForestClassificationModel.load(self.model_path)
+        return self._model
 
     @property
     def model_path(self) -> str:
@@ -60,6 +71,25 @@ class TrainedModel:
     def nodes(self, spark: SparkSession) -> DataFrame:
         return forest.node_table(spark, self.model_path, self.features)
 
+    def leaf_paths(self, spark: SparkSession) -> DataFrame:
+        """The forest's leaf paths, stored with the model when it was saved."""
+        path = f"{self.path}/leaf_paths"
+        if fs.exists(spark, path):
+            return spark.read.parquet(path)
+        return attribution.leaf_paths(self.nodes(spark))
+
+    def attributions(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        return attribution.shapley_attributions(rows, None, self.features, paths=self.leaf_paths(spark))
+
+    def scorer(self, spark: SparkSession):
+        """Vectorised scoring from the node table (equal to MLlib's)."""
+        return scoring.node_scorer(spark, self.nodes(spark), self.features)
+
+    def predict(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
+        """id, label, probability and prediction for model rows."""
+        cols = [c for c in (ID, LABEL) if c in rows.columns]
+        return self.scorer(spark)(rows.select(*cols, *self.features))
+
 
 def enriched_features(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root, MODEL_TABLES)
@@ -76,10 +106,9 @@ def split_matrix(spark: SparkSession, root: str, test_size: float = TEST_SIZE,
 
 
 def _load(spark: SparkSession, attempt: str) -> TrainedModel:
-    model = RandomForestClassificationModel.load(f"{attempt}/model")
     features = artifacts.read_manifest(spark, f"{attempt}/features")
     matrix = spark.read.parquet(f"{attempt}/matrix")
-    return TrainedModel(attempt, model, features, matrix)
+    return TrainedModel(attempt, features, matrix)
 
 
 def train(spark: SparkSession, root: str, model_dir: str,
@@ -97,10 +126,12 @@ def train(spark: SparkSession, root: str, model_dir: str,
     model = forest.fit_forest(train_rows, features, params)
     model.write().overwrite().save(f"{attempt}/model")
     artifacts.write_manifest(spark, features, f"{attempt}/features")
+    nodes = forest.node_table(spark, f"{attempt}/model", features)
+    attribution.leaf_paths(nodes).write.parquet(f"{attempt}/leaf_paths")
     top = forest.top_features(forest.impurity_importance(model, features, spark), 25)
     artifacts.write_csv_table(top, f"{attempt}/importances")
     artifacts.commit(spark, attempt)
-    return TrainedModel(attempt, model, features, matrix)
+    return TrainedModel(attempt, features, matrix, model)
 
 
 def load_or_train(spark: SparkSession, root: str, model_dir: str,
@@ -123,9 +154,9 @@ def load_saved(spark: SparkSession, model_dir: str) -> TrainedModel:
     return _load(spark, attempt)
 
 
-def hold_out_report(trained: TrainedModel) -> DataFrame:
-    scored = forest.predict(trained.model, trained.test_rows(), trained.features)
-    return metrics.classification_report(scored)
+def hold_out_report(trained: TrainedModel, spark: SparkSession | None = None) -> DataFrame:
+    spark = spark or trained.matrix.sparkSession
+    return metrics.classification_report(trained.predict(spark, trained.test_rows()))
 
 
 def used_features(spark: SparkSession, trained: TrainedModel) -> list[str]:
@@ -139,14 +170,14 @@ def permutation_importances(spark: SparkSession, trained: TrainedModel, test: Da
                             repeats: int = PERMUTATION_REPEATS, seed: int = SEED) -> DataFrame:
     test = trained.test_rows() if test is None else test
     return permutation.permutation_importance(
-        forest.forest_scorer(trained.model, trained.features), test, trained.features,
+        trained.scorer(spark), test, trained.features,
         repeats=repeats, seed=seed, used_features=used_features(spark, trained))
 
 
 def sample_attributions(spark: SparkSession, trained: TrainedModel, n: int = SAMPLE_ROWS,
                         seed: int = SEED) -> DataFrame:
     sample = explanation_sample(trained.train_rows(), n, seed)
-    return attribution.shapley_attributions(sample, trained.nodes(spark), trained.features)
+    return trained.attributions(spark, sample)
 
 
 def write_evaluation_results(spark: SparkSession, report: DataFrame, importances: DataFrame,
@@ -170,7 +201,7 @@ def evaluate_saved(spark: SparkSession, root: str, model_dir: str, out_dir: str,
     saved = load_saved(spark, model_dir)
     rebuilt = split_matrix(spark, root, test_size, seed)
     selected = artifacts.apply_manifest(rebuilt, saved.features, keep=(ID, LABEL, "split"))
-    evaluated = TrainedModel(saved.path, saved.model, saved.features, selected)
+    evaluated = TrainedModel(saved.path, saved.features, selected)
     report = hold_out_report(evaluated)
     importances = permutation_importances(spark, evaluated, seed=seed)
     write_evaluation_results(spark, report, importances, out_dir)

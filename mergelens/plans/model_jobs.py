@@ -106,7 +106,7 @@ def fit_forest(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_acceptance(spark: SparkSession, root: str) -> DataFrame:
     trained = shared_model(spark, root)
-    return forest.predict(trained.model, trained.test_rows(), trained.features)
+    return trained.predict(spark, trained.test_rows())
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
@@ -163,18 +163,22 @@ def instance_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Attributions for every test row, chosen by id."""
     trained = shared_model(spark, root)
     test = trained.test_rows()
-    return attribution.instance_attribution(trained.matrix, trained.nodes(spark), trained.features,
-                                            test.select("id"))
+    chosen = trained.matrix.join(test.select("id").distinct(), "id", "left_semi")
+    return trained.attributions(spark, chosen)
 
 
 def explain_example_prs(spark: SparkSession, root: str) -> DataFrame:
     trained = shared_model(spark, root)
     test = trained.test_rows()
     examples = dataset.first_per_class(test, acceptance.SEED)
-    return attribution.explain_examples(test, examples, trained.nodes(spark), trained.features)
+    chosen = test.join(examples, ["id", "accepted_pr"], "left_semi")
+    attr = trained.attributions(spark, chosen)
+    labels = chosen.select("id", "accepted_pr").distinct()
+    return attr.join(labels, "id").select("id", "accepted_pr", "feature", "value", "phi", "base_value",
+                                          "prediction")
 
 
 def approx_attribution_quantiles(spark: SparkSession, root: str) -> DataFrame:
     trained = shared_model(spark, root)
-    attr = attribution.shapley_attributions(trained.train_rows(), trained.nodes(spark), trained.features)
+    attr = trained.attributions(spark, trained.train_rows())
     return attribution.approx_attribution_quantiles(attr)

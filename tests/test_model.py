@@ -97,3 +97,17 @@ def test_manifest_round_trip_and_missing_features(spark, trained, scratch):
     wide = f"{scratch}/wide"
     tm.test_rows().select(*tm.features).limit(3).write.option("header", True).csv(wide)
     assert artifacts.read_manifest(spark, wide) == tm.features
+
+
+def test_vectorised_scoring_equals_mllib(spark, trained):
+    tm, _, _ = trained
+    rows = tm.test_rows()
+    mllib = {(r["id"], r["probability"]) for r in forest.predict(tm.model, rows, tm.features).collect()}
+    ours = tm.predict(spark, rows).collect()
+    assert len(ours) == rows.count()
+    ml = {}
+    for i, p in mllib:
+        ml.setdefault(i, []).append(p)
+    for r in ours:
+        assert any(math.isclose(r["probability"], p, abs_tol=1e-12) for p in ml[r["id"]])
+        assert r["prediction"] == int(r["probability"] > 0.5)
