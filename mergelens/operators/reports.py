@@ -129,3 +129,37 @@ def approx_reviewers_per_repo(pr: DataFrame, reviews: DataFrame, rsd: float = 0.
     p = pr.select("id", "repo_id").where(F.col("repo_id").isNotNull())
     return (r.join(p, "id").groupBy("repo_id")
             .agg(F.approx_count_distinct("reviewer", rsd).cast("double").alias("reviewers")))
+
+
+def review_comment_number_collisions(prs: DataFrame, review_comments: DataFrame) -> DataFrame:
+    """How much number-only matching of inline review comments misattributes.
+
+    Per PR number carried by at least one PR: prs (PRs with that number),
+    comments (review comments whose URL names that number), credited (the
+    comments number-only matching hands out: prs x comments), matched (those
+    whose URL also names the PR's repository) and wrong (credited - matched).
+    """
+    from mergelens.functions.columns import pr_number_from_url, repo_url_from_pulls_url
+    rc = (review_comments.select(repo_url_from_pulls_url("pull_request_url").alias("repo_url"),
+                                 pr_number_from_url("pull_request_url").alias("number"))
+          .where(F.col("number").isNotNull()))
+    per_number = rc.groupBy("number").agg(F.count(F.lit(1)).alias("comments"))
+    per_repo = rc.groupBy("repo_url", "number").agg(F.count(F.lit(1)).alias("_k"))
+    p = prs.select("id", "repo_url", "number").where(F.col("number").isNotNull())
+    matched = (p.join(per_repo, ["repo_url", "number"], "left")
+               .groupBy("number").agg(F.count(F.lit(1)).alias("prs"),
+                                      F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("matched")))
+    out = matched.join(per_number, "number", "left").select(
+        "number", "prs", F.coalesce("comments", F.lit(0)).cast("long").alias("comments"), "matched")
+    credited = (F.col("prs") * F.col("comments")).cast("long")
+    return out.select("number", "prs", "comments", credited.alias("credited"), "matched",
+                      (credited - F.col("matched")).alias("wrong"))
+
+
+def calibration_by_decile(scored: DataFrame, label: str = "accepted_pr") -> DataFrame:
+    """Scored rows grouped by predicted-probability decile (0 = [0, 0.1)):
+    rows, mean predicted probability and observed acceptance rate."""
+    decile = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int")
+    return (scored.groupBy(decile.alias("decile"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("probability").alias("mean_probability"),
+                 F.avg(F.col(label).cast("double")).alias("acceptance_rate")))

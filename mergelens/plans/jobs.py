@@ -243,3 +243,8 @@ def dimension_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_child_rows(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, list(TABLES), parse=False)
     return quality.duplicate_rows({TABLES[k].file: df for k, df in t.items()})
+
+
+def review_comment_number_collisions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, ["pr", "pr_review_comments_v2"])
+    return reports.review_comment_number_collisions(t["pr"], t["pr_review_comments_v2"])

@@ -182,3 +182,9 @@ def approx_attribution_quantiles(spark: SparkSession, root: str) -> DataFrame:
     trained = shared_model(spark, root)
     attr = trained.attributions(spark, trained.train_rows())
     return attribution.approx_attribution_quantiles(attr)
+
+
+def calibration_by_decile(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out rows by predicted-probability decile against observed acceptance."""
+    trained = shared_model(spark, root)
+    return reports.calibration_by_decile(trained.predict(spark, trained.test_rows()))

@@ -432,3 +432,19 @@ FROM ids LEFT JOIN cm ON cm.pr_id = ids.pr_id LEFT JOIN rv ON rv.pr_id = ids.pr_
 """
 
 INCREMENTAL_FEATURE_UPSERT = BUILD_PR_FEATURES
+
+REVIEW_COMMENT_NUMBER_COLLISIONS = f"""
+WITH rc AS (
+  SELECT regexp_extract(pull_request_url, '^(.*)/pulls/([0-9]+)$', 1) AS repo_url, {_PR_NUMBER} AS number
+  FROM pr_review_comments_v2
+), per_number AS (SELECT number, count(*) AS comments FROM rc WHERE number IS NOT NULL GROUP BY number),
+per_repo AS (SELECT repo_url, number, count(*) AS k FROM rc WHERE number IS NOT NULL GROUP BY repo_url, number),
+m AS (
+  SELECT p.number, count(*) AS prs, CAST(coalesce(sum(per_repo.k), 0) AS BIGINT) AS matched
+  FROM pull_request p LEFT JOIN per_repo ON per_repo.repo_url = p.repo_url AND per_repo.number = p.number
+  WHERE p.number IS NOT NULL GROUP BY p.number
+)
+SELECT m.number, prs, coalesce(comments, 0) AS comments, prs * coalesce(comments, 0) AS credited, matched,
+       prs * coalesce(comments, 0) - matched AS wrong
+FROM m LEFT JOIN per_number USING (number)
+"""

@@ -53,6 +53,8 @@ CASES = {
     "explanation_sample": (model_jobs.explanation_sample, ref.EXPLANATION_SAMPLE),
     "first_per_class": (model_jobs.first_per_class, ref.FIRST_PER_CLASS),
     "class_weights": (model_jobs.class_weights, ref.CLASS_WEIGHTS),
+    "review_comment_number_collisions": (jobs.review_comment_number_collisions,
+                                         ref.REVIEW_COMMENT_NUMBER_COLLISIONS),
 }
 
 
