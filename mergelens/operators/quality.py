@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from mergelens.functions.columns import parse_instant
 
@@ -23,6 +24,25 @@ def _as_instant(df: DataFrame, c: str):
     return parse_instant(F.col(c)) if dict(df.dtypes)[c] == "string" else F.col(c)
 
 
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a whole row, equal exactly when the rows are equal.
+
+    Every value is written as its text with a length prefix (so no separator
+    can be forged) or as a NULL marker; NaN writes as 'NaN' and -0.0 as 0.0,
+    so NULL equals NULL and NaN equals NaN.  Grouping on the 32-byte digest
+    shuffles a fixed-size key instead of whole rows (commit patches, bodies);
+    two different rows share a digest with probability about 2**-256.
+    """
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        text = c.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("~")))
+    return F.sha2(F.concat_ws("|", *parts), 256)
+
+
 def quarantine_bad_rows(pr: DataFrame, author: DataFrame, repo: DataFrame) -> DataFrame:
     """One row per (PR id, reason) for PRs with unusable dates, state or keys.
 
@@ -95,7 +115,8 @@ def dimension_key_conflicts(tables: dict[str, DataFrame], key: str = "id") -> Da
     of distinct row variants (NULL equals NULL)."""
     parts = []
     for name, df in tables.items():
-        variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        variants = (df.select(F.col(key), row_digest(df).alias("_row"))
+                    .groupBy(key, "_row").agg(F.count(F.lit(1)).alias("_n")))
         parts.append(variants.groupBy(key)
                      .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("variants"))
                      .where(F.col("rows") > 1)
@@ -105,11 +126,11 @@ def dimension_key_conflicts(tables: dict[str, DataFrame], key: str = "id") -> Da
 
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows (NULL equals NULL, NaN equals NaN) and
-    the repeats.  Grouping on all columns de-duplicates with partial
-    aggregation, so repeated rows collapse before the shuffle."""
+    the repeats.  Rows are grouped on their digest with partial aggregation,
+    so repeats collapse before the shuffle and only 32-byte keys move."""
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = df.select(row_digest(df).alias("_row")).groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
                                 F.count(F.lit(1)).alias("distinct_rows"))
                      .select(F.lit(name).alias("table_name"), "rows", "distinct_rows",

@@ -118,7 +118,11 @@ def train(spark: SparkSession, root: str, model_dir: str,
     rows only, and save the model, feature list, split and importances into a
     new attempt that is committed last."""
     attempt = artifacts.new_attempt(model_dir)
-    stratified_split(matrix_for(spark, root), test_size, seed).write.parquet(f"{attempt}/matrix")
+    # The features are computed once into a written table; the split (which
+    # needs class counts first) then reads that table instead of recomputing.
+    matrix_for(spark, root).write.parquet(f"{attempt}/unsplit")
+    unsplit = spark.read.parquet(f"{attempt}/unsplit")
+    stratified_split(unsplit, test_size, seed).write.parquet(f"{attempt}/matrix")
     matrix = spark.read.parquet(f"{attempt}/matrix")
     features = feature_columns(matrix)
     matrix.select(ID, LABEL, "split").write.parquet(f"{attempt}/split")
