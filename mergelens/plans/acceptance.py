@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +103,12 @@ def matrix_for(spark: SparkSession, root: str) -> DataFrame:
 
 def split_matrix(spark: SparkSession, root: str, test_size: float = TEST_SIZE,
                  seed: int = SEED) -> DataFrame:
-    return stratified_split(matrix_for(spark, root), test_size, seed)
+    """The model matrix with its split.  The split reads the matrix twice
+    (class counts, then ranks), so the matrix is persisted (memory, spilling
+    to disk) and the features are computed once; a lost executor's blocks
+    are rebuilt from lineage."""
+    matrix = matrix_for(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    return stratified_split(matrix, test_size, seed)
 
 
 def _load(spark: SparkSession, attempt: str) -> TrainedModel:
