@@ -25,22 +25,22 @@ def _as_instant(df: DataFrame, c: str):
 
 
 def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of a whole row, equal exactly when the rows are equal.
-
-    Every value is written as its text with a length prefix (so no separator
-    can be forged) or as a NULL marker; NaN writes as 'NaN' and -0.0 as 0.0,
-    so NULL equals NULL and NaN equals NaN.  Grouping on the 32-byte digest
-    shuffles a fixed-size key instead of whole rows (commit patches, bodies);
-    two different rows share a digest with probability about 2**-256.
+    """A 128-bit digest of a whole row, equal whenever the rows are equal.
+
+    Two independent 64-bit xxHash chains over every column and a NULL flag
+    per column (so a NULL never hashes like an absent value), with -0.0
+    written as 0.0; NaN hashes as one value.  Grouping on the digest moves
+    16 bytes per row through the shuffle instead of whole rows (commit
+    patches, bodies); two different rows share a digest with probability
+    about 2**-128.
     """
-    parts = []
+    cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (DoubleType, FloatType)):
-            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-        text = c.cast("string")
-        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("~")))
-    return F.sha2(F.concat_ws("|", *parts), 256)
+            c = F.when(c == 0, F.lit(0.0).cast(field.dataType)).otherwise(c)
+        cols += [c, F.isnull(c)]
+    return F.struct(F.xxhash64(F.lit(1), *cols).alias("a"), F.xxhash64(F.lit(2), *cols).alias("b"))
 
 
 def quarantine_bad_rows(pr: DataFrame, author: DataFrame, repo: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def dimension_key_conflicts(tables: dict[str, DataFrame], key: str = "id") -> Da
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows (NULL equals NULL, NaN equals NaN) and
     the repeats.  Rows are grouped on their digest with partial aggregation,
-    so repeats collapse before the shuffle and only 32-byte keys move."""
+    so repeats collapse before the shuffle and only 16-byte keys move."""
     parts = []
     for name, df in tables.items():
         groups = df.select(row_digest(df).alias("_row")).groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
