@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +65,11 @@ def table_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of every raw table and of the derived tables."""
     raw = load_tables(spark, root, parse=False)
     t = load_tables(spark, root)
-    features = acceptance.build_pr_features(t)
-    enriched = acceptance.enrich_pr_features(
-        acceptance.build_pr_features(t, keep_created_at=True), t["user"], t["repo"])
+    # The feature rows feed every derived table counted here, so they are
+    # computed once and kept (memory, spilling to disk).
+    wide = acceptance.build_pr_features(t, keep_created_at=True).persist(StorageLevel.MEMORY_AND_DISK)
+    features = wide.drop("created_at")
+    enriched = acceptance.enrich_pr_features(wide, t["user"], t["repo"])
     matrix = dataset.model_matrix(enriched)
     split = dataset.stratified_split(matrix, acceptance.TEST_SIZE, acceptance.SEED)
     named = [(TABLES[k].file, df, len(df.columns)) for k, df in raw.items()]
