@@ -43,95 +43,115 @@ def read_table_safe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_pr_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Load the twelve raw tables with declared schemas, register them as
+    views and report rows, columns and unparseable dates per table."""
     return reader.load_pr_dataset(spark, root)
 
 
 # ---- per-PR columns ----------------------------------------------------------
 
 def parse_pr_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The four lifecycle times of each PR as UTC instants; malformed text becomes NULL."""
     pr = _pr(spark, root)
     return pr.select("id", "created_at", "updated_at", "closed_at", "merged_at")
 
 
 def acceptance_label(spark: SparkSession, root: str) -> DataFrame:
+    """Each PR's label: 1 when closed with a parseable merge time, else 0."""
     pr = _pr(spark, root)
     return pr.select("id", label_expr(F.col("state"), F.col("merged_at")).alias("accepted_pr"))
 
 
 def agent_one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Each PR's agent with one 0/1 indicator column per agent seen in the table."""
     pr = _pr(spark, root).select("id", "agent")
     return one_hot(pr)
 
 
 def filter_by_agent(spark: SparkSession, root: str, agent: str = "Tessera") -> DataFrame:
+    """The agent indicator rows of one agent (exact match); every indicator column stays."""
     return agent_filter(agent_one_hot(spark, root), agent)
 
 
 def text_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Title and body length of each PR in code points (NULL text is 0)."""
     pr = _pr(spark, root)
     return pr.select("id", text_length("title").alias("title_length"),
                      text_length("body").alias("body_length"))
 
 
 def pr_number_from_url_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each inline review comment with the PR number parsed from its URL (NULL when the URL names none)."""
     rc = reader.read_table(spark, root, "pr_review_comments_v2")
     return rollups.review_comment_numbers(rc)
 
 
 def pr_duration_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each PR's lifetime from creation to closing in fractional days (0 when either time is unknown)."""
     pr = _pr(spark, root)
     return pr.select("id", F.coalesce(days_between("closed_at", "created_at"), F.lit(0.0))
                      .alias("pr_duration_days"))
 
 
 def pr_hours(spark: SparkSession, root: str) -> DataFrame:
+    """UTC hour of creation and of merging of each PR (0 when unknown)."""
     pr = _pr(spark, root)
     return pr.select("id", F.coalesce(utc_hour("created_at"), F.lit(0)).alias("created_hour"),
                      F.coalesce(utc_hour("merged_at"), F.lit(0)).alias("merged_hour"))
 
 
 def author_tenure_days(spark: SparkSession, root: str) -> DataFrame:
+    """Age of the author's account, in fractional days, when each PR was opened."""
     t = _tables(spark, root, ["pr", "user"])
     return joins.author_tenure_days(t["pr"], t["user"])
 
 
 def sanitize_features(spark: SparkSession, root: str) -> DataFrame:
+    """Commit details with NULL, NaN and infinite line counts replaced by 0; keys and text untouched."""
     details = reader.read_table(spark, root, "pr_commit_details")
     return sanitize(details)
 
 
 def conform_repository(spark: SparkSession, root: str) -> DataFrame:
+    """Repository rows under the enrichment's column names, fork and star aliases resolved."""
     return joins.conform_repository(reader.read_table(spark, root, "repo"))
 
 
 # ---- child aggregates and joins ----------------------------------------------
 
 def commit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct commits and changed files per PR from the file-level commit details."""
     return rollups.commit_counts(reader.read_table(spark, root, "pr_commit_details"))
 
 
 def churn_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Added, deleted and changed lines per PR (NULL and NaN skipped)."""
     return rollups.churn_totals(reader.read_table(spark, root, "pr_commit_details"))
 
 
 def comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Conversation comments per PR."""
     return rollups.comment_counts(reader.read_table(spark, root, "pr_comments"))
 
 
 def review_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews and distinct reviewers per PR."""
     return rollups.review_counts(reader.read_table(spark, root, "pr_reviews"))
 
 
 def review_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Inline review comments per PR number, over all repositories together."""
     return rollups.review_comment_counts(reader.read_table(spark, root, "pr_review_comments_v2"))
 
 
 def review_comment_counts_by_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Inline review comments per PR matched on repository URL and number."""
     t = _tables(spark, root, ["pr", "pr_review_comments_v2"])
     return rollups.review_comment_counts_by_repo(t["pr"], t["pr_review_comments_v2"])
 
 
 def attach_child_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Commit, churn, comment and review counts for every PR, 0 where it has no child rows."""
     t = _tables(spark, root, ["pr", "pr_commit_details", "pr_comments", "pr_reviews"])
     out = joins.attach_child_counts(t["pr"].select("id"), t["pr_commit_details"],
                                     t["pr_comments"], t["pr_reviews"])
@@ -139,22 +159,27 @@ def attach_child_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_review_comments_by_number(spark: SparkSession, root: str) -> DataFrame:
+    """Review-comment counts for every PR looked up by its number alone."""
     t = _tables(spark, root, ["pr", "pr_review_comments_v2"])
     return joins.attach_review_comments_by_number(t["pr"].select("id", "number"),
                                                   t["pr_review_comments_v2"])
 
 
 def flag_linked_issue(spark: SparkSession, root: str) -> DataFrame:
+    """1 for PRs linked to at least one issue, else 0."""
     t = _tables(spark, root, ["pr", "related_issue"])
     return joins.flag_linked_issue(t["pr"].select("id"), t["related_issue"])
 
 
 def join_author(spark: SparkSession, root: str) -> DataFrame:
+    """Each PR with its author's creation time, followers and public
+    repositories (one row per matching author row)."""
     t = _tables(spark, root, ["pr", "user"])
     return joins.join_author(t["pr"], t["user"])
 
 
 def join_repository(spark: SparkSession, root: str) -> DataFrame:
+    """Each PR with its repository's language, forks, stars and description."""
     t = _tables(spark, root, ["pr", "repo"])
     return joins.join_repository(t["pr"], t["repo"])
 
@@ -162,19 +187,23 @@ def join_repository(spark: SparkSession, root: str) -> DataFrame:
 # ---- feature tables ----------------------------------------------------------
 
 def pr_features(spark: SparkSession, root: str, keep_created_at: bool = False) -> DataFrame:
+    """One feature row per PR (optionally keeping the parsed creation time)."""
     return build_features(_tables(spark, root, FEATURE_TABLES), keep_created_at=keep_created_at)
 
 
 def enriched_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows joined to authors and repositories."""
     t = _tables(spark, root, MODEL_TABLES)
     return enrich_features(build_features(t, keep_created_at=True), t["user"], t["repo"])
 
 
 def build_pr_features(spark: SparkSession, root: str) -> DataFrame:
+    """One feature row per PR: label, text, commit, churn, discussion, review, link, timing and agent features."""
     return pr_features(spark, root)
 
 
 def enrich_pr_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows with author and repository features added."""
     return enriched_features(spark, root)
 
 
@@ -185,39 +214,47 @@ def preview_features(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and share of accepted and rejected PRs."""
     return reports.class_balance(pr_features(spark, root))
 
 
 def accepted_vs_rejected_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent and label: PRs, mean churn and mean lifetime."""
     return reports.accepted_vs_rejected_profile(pr_features(spark, root))
 
 
 def approx_duration_quantiles_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent and label: PRs and approximate median and p90 lifetime."""
     return reports.approx_duration_quantiles_by_agent(pr_features(spark, root))
 
 
 # ---- descriptive reports -----------------------------------------------------
 
 def acceptance_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Acceptance rate per agent."""
     return reports.acceptance_by_agent(_pr(spark, root))
 
 
 def acceptance_by_repository(spark: SparkSession, root: str) -> DataFrame:
+    """Acceptance rate per repository, with its name and language."""
     t = _tables(spark, root, ["pr", "repo"])
     return reports.acceptance_by_repository(t["pr"], t["repo"])
 
 
 def acceptance_by_task_type(spark: SparkSession, root: str) -> DataFrame:
+    """Acceptance rate per normalised task type ('unknown' for unlabelled PRs)."""
     t = _tables(spark, root, ["pr", "pr_task_type"])
     return reports.acceptance_by_task_type(t["pr"], t["pr_task_type"])
 
 
 def author_experience_acceptance(spark: SparkSession, root: str) -> DataFrame:
+    """Acceptance rate per bucket of author account age."""
     t = _tables(spark, root, ["pr", "user"])
     return reports.author_experience_acceptance(t["pr"], t["user"])
 
 
 def approx_reviewers_per_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reviewers per repository."""
     t = _tables(spark, root, ["pr", "pr_reviews"])
     return reports.approx_reviewers_per_repo(t["pr"], t["pr_reviews"])
 
@@ -225,26 +262,31 @@ def approx_reviewers_per_repo(spark: SparkSession, root: str) -> DataFrame:
 # ---- data quality ------------------------------------------------------------
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """PRs with unusable dates, state or references, one row per reason."""
     t = _tables(spark, root, ["pr", "user", "repo"], parse=False)
     return quality.quarantine_bad_rows(t["pr"], t["user"], t["repo"])
 
 
 def orphan_child_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose reference names no parent row, per reference between the tables."""
     t = _tables(spark, root, ["pr", "user", "repo", "pr_commits", "pr_commit_details", "pr_comments",
                               "pr_reviews", "pr_timeline", "pr_task_type", "related_issue", "issue"])
     return quality.orphan_child_rows(t)
 
 
 def dimension_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Author and repository ids that occur more than once, with their row variants."""
     t = _tables(spark, root, ["user", "repo"], parse=False)
     return quality.dimension_key_conflicts({"author": t["user"], "repository": t["repo"]})
 
 
 def duplicate_child_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Exactly repeated rows in every raw table."""
     t = _tables(spark, root, list(TABLES), parse=False)
     return quality.duplicate_rows({TABLES[k].file: df for k, df in t.items()})
 
 
 def review_comment_number_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per PR number, review comments that number-only matching credits to other repositories' PRs."""
     t = _tables(spark, root, ["pr", "pr_review_comments_v2"])
     return reports.review_comment_number_collisions(t["pr"], t["pr_review_comments_v2"])

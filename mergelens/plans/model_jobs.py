@@ -24,10 +24,12 @@ from mergelens.sources.schemas import TABLES
 
 
 def model_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The numeric model input: id, label and the model features as finite doubles."""
     return acceptance.matrix_for(spark, root)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each model row's side of the seeded 80/20 split, stratified by label."""
     return acceptance.split_matrix(spark, root).select("id", "accepted_pr", "split")
 
 
@@ -36,19 +38,23 @@ def _split_rows(spark, root, side):
 
 
 def explanation_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 2,000 training rows, drawn by seeded hash, for Shapley explanations."""
     return dataset.explanation_sample(_split_rows(spark, root, "train"), acceptance.SAMPLE_ROWS,
                                       acceptance.SEED)
 
 
 def first_per_class(spark: SparkSession, root: str) -> DataFrame:
+    """One test row per label, chosen by seeded hash, as examples to explain."""
     return dataset.first_per_class(_split_rows(spark, root, "test"), acceptance.SEED)
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced class weights on the training rows."""
     return dataset.class_weights(_split_rows(spark, root, "train"))
 
 
 def feature_means_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of every model feature for accepted and for rejected PRs."""
     matrix = acceptance.matrix_for(spark, root)
     return reports.feature_means_by_label(matrix, dataset.feature_columns(matrix))
 
@@ -86,54 +92,65 @@ def table_shapes(spark: SparkSession, root: str) -> DataFrame:
 # ---- the forest ----------------------------------------------------------------
 
 def train_acceptance_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train and save a new forest; return its hold-out classification report."""
     trained = acceptance.train(spark, root, acceptance.model_dir_for(spark, root))
     return acceptance.hold_out_report(trained)
 
 
 def load_or_train_model(spark: SparkSession, root: str) -> DataFrame:
+    """Reuse the committed forest for this input, or train one; return the hold-out report."""
     trained, _ = acceptance.load_or_train(spark, root, acceptance.model_dir_for(spark, root))
     return acceptance.hold_out_report(trained)
 
 
 def evaluate_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Rescore the saved forest on a rebuilt split and write report, importances and Shapley summary."""
     model_dir = acceptance.model_dir_for(spark, root)
     acceptance.load_or_train(spark, root, model_dir)
     return acceptance.evaluate_saved(spark, root, model_dir, fresh_path(spark, "evaluation"))
 
 
 def fit_forest(spark: SparkSession, root: str) -> DataFrame:
+    """The trained forest as a node table (one row per node)."""
     trained = shared_model(spark, root)
     return trained.nodes(spark).select("tree_id", "node_id", "feature", "threshold", "left_id",
                                        "right_id", "cover", "p_accepted")
 
 
 def predict_acceptance(spark: SparkSession, root: str) -> DataFrame:
+    """Acceptance probability and predicted class for every test row."""
     trained = shared_model(spark, root)
     return trained.predict(spark, trained.test_rows())
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out precision, recall, F1 and support per class with averages."""
     return metrics.classification_report(predict_acceptance(spark, root))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out rows by true and predicted class, empty cells included."""
     return metrics.confusion_matrix(predict_acceptance(spark, root))
 
 
 def impurity_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean impurity decrease per model feature."""
     trained = shared_model(spark, root)
     return forest.impurity_importance(trained.model, trained.features, spark)
 
 
 def top_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 25 features with the highest impurity importance, ranked."""
     return forest.top_features(impurity_importance(spark, root), 25)
 
 
 def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Drop in hold-out accuracy when each feature is permuted, over 10 seeded repeats."""
     return acceptance.permutation_importances(spark, shared_model(spark, root))
 
 
 def write_evaluation_results(spark: SparkSession, root: str) -> DataFrame:
+    """Write the report and permutation importances as CSV and count the rows read back."""
     trained = shared_model(spark, root)
     report = acceptance.hold_out_report(trained)
     importances = acceptance.permutation_importances(spark, trained)
@@ -143,22 +160,27 @@ def write_evaluation_results(spark: SparkSession, root: str) -> DataFrame:
 # ---- explanations --------------------------------------------------------------
 
 def shapley_attributions(spark: SparkSession, root: str) -> DataFrame:
+    """Shapley value of every feature for every row of the explanation sample."""
     return acceptance.sample_attributions(spark, shared_model(spark, root))
 
 
 def global_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 features with the largest mean absolute Shapley value, ranked."""
     return attribution.global_attribution(shapley_attributions(spark, root))
 
 
 def attribution_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature: spread of Shapley values and their correlation with the feature value."""
     return attribution.attribution_distribution(shapley_attributions(spark, root))
 
 
 def agent_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """The agent indicators' Shapley values, sliced from the sample's attributions."""
     return attribution.agent_attribution(shapley_attributions(spark, root))
 
 
 def explain_agent_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent indicator and value: rows, mean and mean absolute Shapley value."""
     return attribution.explain_agent_effect(shapley_attributions(spark, root))
 
 
@@ -182,6 +204,7 @@ def explain_example_prs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_attribution_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature, approximate p10, p50 and p90 of Shapley values over all training rows."""
     trained = shared_model(spark, root)
     attr = trained.attributions(spark, trained.train_rows())
     return attribution.approx_attribution_quantiles(attr)
