@@ -10,17 +10,20 @@ once the PR arrives.
 Layout under the store folder:
 
 * ``raw/<table>/batch=<k>``: every batch's raw rows, the input log;
-* ``features/v=<k>``: the whole feature table after batch k;
+* ``features/batch=<k>``: the feature rows batch k recomputed (only the
+  touched PRs, so a batch writes in proportion to what it touched);
 * ``commits/batch=<k>``: the commit record of batch k, written last.
 
-A batch that is replayed after a stop rewrites its own raw and version
+The current table holds, for every PR, its row from the newest committed
+batch that recomputed it; agent indicator columns that appeared later are 0
+on older rows.  A batch that is replayed after a stop rewrites its own
 folders with the same content before committing, and a batch that is
 already committed is skipped, so replays change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -54,7 +57,13 @@ class IncrementalFeatures:
         done = self.committed()
         if not done:
             return None
-        return self.spark.read.parquet(f"{self.store}/features/v={done[-1]}")
+        rows = (self.spark.read.option("mergeSchema", True).parquet(f"{self.store}/features")
+                .where(F.col("batch").isin(done)))
+        agents = sorted(c for c in rows.columns if c.startswith("agent_"))
+        newest = Window.partitionBy("id").orderBy(F.desc("batch"))
+        latest = rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
+        return latest.select(*FEATURE_COLUMNS, *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c)
+                                                 for c in agents])
 
     def _raw(self, key: str, upto: int) -> DataFrame:
         path = f"{self.store}/raw/{key}"
@@ -96,15 +105,7 @@ class IncrementalFeatures:
         scoped["pr_review_comments_v2"] = raw["pr_review_comments_v2"]
         fresh = build_pr_features(scoped, categories=categories)
 
-        columns = fresh.columns
-        previous = self.current()
-        if previous is None:
-            merged = fresh
-        else:
-            aligned = previous.select(*[F.col(c) if c in previous.columns else F.lit(0).alias(c)
-                                        for c in columns])
-            merged = aligned.join(touched, "id", "left_anti").unionByName(fresh)
-        merged.write.mode("overwrite").parquet(f"{self.store}/features/v={batch_id}")
+        fresh.write.mode("overwrite").parquet(f"{self.store}/features/batch={batch_id}")
         (self.spark.createDataFrame([(batch_id,)], "batch INT").coalesce(1)
          .write.mode("overwrite").json(f"{self.store}/commits/batch={batch_id}"))
         return True
@@ -115,6 +116,3 @@ class IncrementalFeatures:
             return self.spark.createDataFrame([], TABLES[key].schema)
         return self.spark.read.schema(TABLES[key].schema).parquet(path)
 
-
-def feature_table_columns(agent_columns) -> list[str]:
-    return FEATURE_COLUMNS + sorted(agent_columns)
