@@ -163,3 +163,25 @@ def calibration_by_decile(scored: DataFrame, label: str = "accepted_pr") -> Data
     return (scored.groupBy(decile.alias("decile"))
             .agg(F.count(F.lit(1)).alias("rows"), F.avg("probability").alias("mean_probability"),
                  F.avg(F.col(label).cast("double")).alias("acceptance_rate")))
+
+
+def review_latency_by_agent(features: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Hours from PR creation to its first submitted review, per agent and
+    label: PRs, reviewed PRs, approximate median and p90 of the wait.
+
+    ``features`` must carry ``created_at`` (``build_pr_features(...,
+    keep_created_at=True)``).  Reviews are reduced to one first-review time
+    per PR before the join; PRs never reviewed count in ``prs`` only.
+    """
+    from mergelens.functions.columns import days_between
+    first = (reviews.where(F.col("pr_id").isNotNull() & F.col("submitted_at").isNotNull())
+             .groupBy("pr_id").agg(F.min("submitted_at").alias("_first")))
+    joined = features.select("id", "agent", "accepted_pr", "created_at").join(
+        first, features["id"] == first["pr_id"], "left")
+    hours = (days_between("_first", "created_at") * F.lit(24.0)).alias("_hours")
+    q = F.percentile_approx("_hours", [0.5, 0.9], APPROX_ACCURACY)
+    return (joined.select("agent", "accepted_pr", hours)
+            .groupBy("agent", "accepted_pr")
+            .agg(F.count(F.lit(1)).alias("prs"), F.count("_hours").alias("reviewed_prs"), q.alias("_q"))
+            .select("agent", "accepted_pr", "prs", "reviewed_prs",
+                    F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours")))

@@ -290,3 +290,9 @@ def review_comment_number_collisions(spark: SparkSession, root: str) -> DataFram
     """Per PR number, review comments that number-only matching credits to other repositories' PRs."""
     t = _tables(spark, root, ["pr", "pr_review_comments_v2"])
     return reports.review_comment_number_collisions(t["pr"], t["pr_review_comments_v2"])
+
+
+def review_latency_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from PR creation to first review, per agent and label."""
+    t = _tables(spark, root, FEATURE_TABLES)
+    return reports.review_latency_by_agent(build_features(t, keep_created_at=True), t["pr_reviews"])
