@@ -12,6 +12,7 @@ Layout under the store folder:
 * ``raw/<table>/batch=<k>``: every batch's raw rows, the input log;
 * ``features/batch=<k>``: the feature rows batch k recomputed (only the
   touched PRs, so a batch writes in proportion to what it touched);
+* ``snapshots/batch=<k>``: marks batch k as a full snapshot (``compact``);
 * ``commits/batch=<k>``: the commit record of batch k, written last.
 
 The current table holds, for every PR, its row from the newest committed
@@ -52,19 +53,47 @@ class IncrementalFeatures:
                 done.append(int(n.split("=", 1)[1]))
         return sorted(done)
 
+    def _snapshots(self, done) -> list[int]:
+        names = fs.list_names(self.spark, f"{self.store}/snapshots")
+        return sorted(int(n.split("=", 1)[1]) for n in names
+                      if n.startswith("batch=") and int(n.split("=", 1)[1]) in done)
+
     def current(self) -> DataFrame | None:
-        """The feature table after the newest committed batch."""
+        """The feature table after the newest committed batch.
+
+        Reads the newest committed snapshot (if any) and the batches after it.
+        """
         done = self.committed()
         if not done:
             return None
+        snaps = self._snapshots(done)
+        live = [b for b in done if not snaps or b >= snaps[-1]]
         rows = (self.spark.read.option("mergeSchema", True).parquet(f"{self.store}/features")
-                .where(F.col("batch").isin(done)))
+                .where(F.col("batch").isin(live)))
         agents = sorted(c for c in rows.columns if c.startswith("agent_"))
         newest = Window.partitionBy("id").orderBy(F.desc("batch"))
         latest = rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1")
         return latest.select(*FEATURE_COLUMNS, *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c)
                                                  for c in agents])
 
+    def compact(self, batch_id: int) -> bool:
+        """Write the whole current table as batch ``batch_id``, a snapshot
+        from which later reads start, so reads stop growing with the number
+        of batches.  ``batch_id`` must follow every committed batch."""
+        done = self.committed()
+        if batch_id in done:
+            return False
+        if done and batch_id < done[-1]:
+            raise ValueError(f"snapshot {batch_id} would precede committed batch {done[-1]}")
+        table = self.current()
+        if table is None:
+            return False
+        table.write.mode("overwrite").parquet(f"{self.store}/features/batch={batch_id}")
+        marker = self.spark.createDataFrame([(batch_id,)], "batch INT").coalesce(1)
+        marker.write.mode("overwrite").json(f"{self.store}/snapshots/batch={batch_id}")
+        marker.write.mode("overwrite").json(f"{self.store}/commits/batch={batch_id}")
+        return True
+
     def _raw(self, key: str, upto: int) -> DataFrame:
         path = f"{self.store}/raw/{key}"
         spec = TABLES[key]
