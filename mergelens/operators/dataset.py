@@ -99,9 +99,13 @@ def ordered_positions(df: DataFrame, key: str, ties, partition_cols=(), bits: in
     ranked = b.withColumn("_in_bucket", F.row_number().over(w) - 1)
     sizes = b.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*parts, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (ranked.join(F.broadcast(offsets), [*parts, "_bucket"])
-            .select(*[F.col(c) for c in df.columns],
+    offsets = sizes.select(*[F.col(c).alias(f"_o_{c}") for c in parts], F.col("_bucket").alias("_o_bucket"),
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # Group keys may be NULL (a NULL label is a class of its own), so they
+    # are matched null-safely.
+    cond = [ranked["_bucket"] == offsets["_o_bucket"]] + [ranked[c].eqNullSafe(offsets[f"_o_{c}"]) for c in parts]
+    return (ranked.join(F.broadcast(offsets), cond)
+            .select(*[ranked[c] for c in df.columns],
                     (F.col("_offset") + F.col("_in_bucket")).cast("long").alias(pos_col)))
 
 
@@ -114,7 +118,8 @@ def test_quotas(class_sizes: dict, test_size: float) -> dict:
     exact = {k: share * v for k, v in class_sizes.items()}
     quota = {k: math.floor(x) for k, x in exact.items()}
     left = total - sum(quota.values())
-    order = sorted(exact, key=lambda k: (-(exact[k] - quota[k]), k))
+    # Ties go to the smaller label; a NULL label sorts last.
+    order = sorted(exact, key=lambda k: (-(exact[k] - quota[k]), k is None, k if k is not None else 0))
     for k in order[:left]:
         quota[k] += 1
     return quota
@@ -144,7 +149,7 @@ def stratified_split(matrix: DataFrame, test_size: float = 0.2, seed: int = 42,
     if stratified:
         limit = F.lit(0)
         for k, q in quota.items():
-            limit = F.when(F.col(label) == F.lit(k), F.lit(q)).otherwise(limit)
+            limit = F.when(F.col(label).eqNullSafe(F.lit(k)), F.lit(q)).otherwise(limit)
     else:
         limit = F.lit(quota[None])
     return (ranked.withColumn("split", F.when(F.col("_pos") < limit, "test").otherwise("train"))

@@ -68,3 +68,10 @@ def test_first_per_class_and_weights(spark):
     w = {r["accepted_pr"]: r for r in dataset.class_weights(m).collect()}
     for r in w.values():
         assert math.isclose(r["rows"] * r["weight"], 1000 / 2)
+
+
+def test_null_label_is_a_class_of_its_own(spark):
+    m = spark.range(20).select("id", F.when(F.col("id") % 2 == 0, F.lit(1)).alias("accepted_pr"))
+    out = dataset.stratified_split(m)
+    assert out.count() == 20
+    assert out.where("split = 'test'").count() == 4
