@@ -177,10 +177,13 @@ def build_pr_features(tables: dict[str, DataFrame], agent_filter: str | None = N
     base = base.select("id", "number", "repo_id", "user_id", "agent", "state", "accepted_pr",
                        "title_length", "body_length", "pr_duration_days", "created_hour",
                        "merged_hour", "_created_ts", *agent_cols)
+    # Every join keyed on the PR id runs first, so on large data the PR rows
+    # are hash-partitioned by id once and reused by each sort-merge join; the
+    # number-keyed review-comment lookup comes last.
     out = attach_child_counts(base, tables.get("pr_commit_details"), tables.get("pr_comments"),
                               tables.get("pr_reviews"))
-    out = attach_review_comments_by_number(out, tables.get("pr_review_comments_v2"))
     out = flag_linked_issue(out, tables.get("related_issue"))
+    out = attach_review_comments_by_number(out, tables.get("pr_review_comments_v2"))
     out = sanitize(out)
     extra = [F.col("_created_ts").alias("created_at")] if keep_created_at else []
     return out.select(*FEATURE_COLUMNS, *agent_cols, *extra)
