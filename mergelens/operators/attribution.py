@@ -55,31 +55,37 @@ _WORK_ELEMENTS = 4_000_000
 
 def _tree_leaf_paths(pdf: pd.DataFrame) -> pd.DataFrame:
     """Leaf paths of one tree: merged interval and cover product per feature."""
-    nodes = {int(r.node_id): r for r in pdf.itertuples(index=False)}
-    children = {int(c) for r in pdf.itertuples(index=False)
-                for c in (r.left_id, r.right_id) if pd.notna(c)}
-    roots = [k for k in nodes if k not in children]
-    out = []
+    node_ids = pdf["node_id"].to_numpy(np.int64)
+    at = {int(k): i for i, k in enumerate(node_ids)}
+    left = pdf["left_id"].to_numpy(dtype=float)
+    right = pdf["right_id"].to_numpy(dtype=float)
+    feature = pdf["feature_index"].to_numpy(dtype=float)
+    threshold = pdf["threshold"].to_numpy(dtype=float)
+    cover = pdf["cover"].to_numpy(dtype=float)
+    value = pdf["p_accepted"].to_numpy(dtype=float)
+    children = {int(c) for c in np.concatenate([left, right]) if not np.isnan(c)}
+    roots = [int(k) for k in node_ids if int(k) not in children]
     tree_id = int(pdf["tree_id"].iloc[0])
-    stack = [(roots[0], {})] if roots else []
+    rows = []
+    # Depth-first walk; each stack entry carries the path's merged
+    # conditions as {feature: (lo, hi, z)}.
+    stack = [(at[roots[0]], {})] if roots else []
     while stack:
-        node_id, conds = stack.pop()
-        node = nodes[node_id]
-        if pd.isna(node.left_id):
+        i, conds = stack.pop()
+        if np.isnan(left[i]):
             feats = sorted(conds)
-            out.append((tree_id, node_id, float(node.p_accepted), feats,
-                        [conds[f][0] for f in feats], [conds[f][1] for f in feats],
-                        [conds[f][2] for f in feats]))
+            rows.append((tree_id, int(node_ids[i]), float(value[i]), feats,
+                         [conds[f][0] for f in feats], [conds[f][1] for f in feats],
+                         [conds[f][2] for f in feats]))
             continue
-        f, thr, cover = int(node.feature_index), float(node.threshold), float(node.cover)
-        for child_id, go_left in ((int(node.left_id), True), (int(node.right_id), False)):
-            child = nodes[child_id]
-            lo, hi, z = conds.get(f, (-math.inf, math.inf, 1.0))
-            ratio = float(child.cover) / cover if cover > 0 else 0.0
+        f, thr, parent = int(feature[i]), float(threshold[i]), cover[i]
+        lo, hi, z = conds.get(f, (-math.inf, math.inf, 1.0))
+        for child, go_left in ((at[int(left[i])], True), (at[int(right[i])], False)):
+            ratio = float(cover[child] / parent) if parent > 0 else 0.0
             nxt = dict(conds)
             nxt[f] = (lo, min(hi, thr), z * ratio) if go_left else (max(lo, thr), hi, z * ratio)
-            stack.append((child_id, nxt))
-    return pd.DataFrame(out, columns=["tree_id", "leaf_id", "value", "feats", "lo", "hi", "z"])
+            stack.append((child, nxt))
+    return pd.DataFrame(rows, columns=["tree_id", "leaf_id", "value", "feats", "lo", "hi", "z"])
 
 
 def leaf_paths(nodes: DataFrame) -> DataFrame:
