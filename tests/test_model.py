@@ -111,3 +111,13 @@ def test_vectorised_scoring_equals_mllib(spark, trained):
     for r in ours:
         assert any(math.isclose(r["probability"], p, abs_tol=1e-12) for p in ml[r["id"]])
         assert r["prediction"] == int(r["probability"] > 0.5)
+
+
+def test_partly_written_attempt_is_never_loaded(spark, trained):
+    import os
+    tm, path, root = trained
+    partial = os.path.join(path, "attempt-99991231T235959-partial")
+    os.makedirs(os.path.join(partial, "model"))
+    with open(os.path.join(partial, "model", "part"), "w") as fh:
+        fh.write("incomplete")
+    assert artifacts.latest_committed(spark, path) == tm.path
