@@ -20,3 +20,22 @@ def test_activity_counts_over_two_arrivals_equal_the_batch_count(spark, data_roo
     d_cols, d_rows = duck_rows(ref.STREAM_PR_ACTIVITY_COUNTS, root, ref.RAW_TABLES)
     assert s_cols == d_cols
     assert normalise(s_rows) == normalise(d_rows)
+
+
+def test_incremental_table_equals_batch_features(spark, data_root):
+    from mergelens.sources.schemas import FEATURE_TABLES
+    from mergelens.streaming.upsert import IncrementalFeatures
+
+    root = f"{data_root}/odd"
+    raw = {k: read_table(spark, root, k, parse=False) for k in FEATURE_TABLES}
+
+    def part(df, i):
+        return df.where(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(2)) == i)
+
+    store = IncrementalFeatures(spark, tempfile.mkdtemp(prefix="store-"))
+    for b in (0, 1):
+        store.apply(b, {k: part(df, b) for k, df in raw.items()})
+    s_cols, s_rows = spark_rows(store.current())
+    d_cols, d_rows = duck_rows(ref.INCREMENTAL_FEATURE_UPSERT, root, ref.RAW_TABLES)
+    assert s_cols == d_cols
+    assert normalise(s_rows) == normalise(d_rows)
