@@ -8,6 +8,7 @@ from mergelens.functions.columns import (
     is_finite_number,
     parse_instant,
     pr_number_from_url,
+    repo_url_from_pulls_url,
     text_length,
     utc_hour,
 )
