@@ -23,6 +23,7 @@ from mergelens.operators.features import (
     filter_by_agent as agent_filter,
     sanitize,
 )
+from mergelens.session import fresh_path
 from mergelens.sources import reader
 from mergelens.sources.schemas import FEATURE_TABLES, MODEL_TABLES, TABLES
 
@@ -261,10 +262,16 @@ def approx_reviewers_per_repo(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- data quality ------------------------------------------------------------
 
-def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
-    """PRs with unusable dates, state or references, one row per reason."""
+def quarantine_bad_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """PRs with unusable dates, state or references, one row per reason.
+
+    The quarantine table is written to ``out`` (a fresh folder under the
+    shared folder by default) and read back from there.
+    """
     t = _tables(spark, root, ["pr", "user", "repo"], parse=False)
-    return quality.quarantine_bad_rows(t["pr"], t["user"], t["repo"])
+    path = out or fresh_path(spark, "quarantine")
+    quality.quarantine_bad_rows(t["pr"], t["user"], t["repo"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def orphan_child_rows(spark: SparkSession, root: str) -> DataFrame:
