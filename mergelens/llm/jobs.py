@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mergelens.llm import byte_pairs, personal_data, repeated_lines, token_counts
+from mergelens.llm import byte_pairs, personal_data, repeated_lines, simhash, token_counts
 
 
 def vocabulary(name: str) -> str:
@@ -38,3 +38,8 @@ def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the lines that earlier documents hold."""
     return repeated_lines.line_digests(table(spark, root, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are near copies of each other, by their SimHash."""
+    return simhash.near_duplicate_groups(table(spark, root, "documents"))
