@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mergelens.llm import byte_pairs, personal_data, repeated_lines, simhash, token_counts
+from mergelens.llm import byte_pairs, personal_data, quality, repeated_lines, simhash, token_counts
 
 
 def vocabulary(name: str) -> str:
@@ -43,3 +43,8 @@ def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near copies of each other, by their SimHash."""
     return simhash.near_duplicate_groups(table(spark, root, "documents"))
+
+
+def judge_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents meet the quality rules."""
+    return quality.document_quality(table(spark, root, "documents"))
