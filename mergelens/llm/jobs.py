@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mergelens.llm import byte_pairs, personal_data, quality, repeated_lines, simhash, token_counts
+from mergelens.llm import (byte_pairs, decontamination, personal_data, quality, repeated_lines, simhash,
+                            token_counts)
 
 
 def vocabulary(name: str) -> str:
@@ -48,3 +49,8 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which documents meet the quality rules."""
     return quality.document_quality(table(spark, root, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.leaked_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
