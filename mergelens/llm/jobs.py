@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mergelens.llm import (byte_pairs, decontamination, personal_data, quality, repeated_lines, simhash,
+from mergelens.llm import (byte_pairs, decontamination, main_text, personal_data, quality, repeated_lines, simhash,
                             token_counts)
 
 
@@ -54,3 +54,8 @@ def judge_documents(spark: SparkSession, root: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return decontamination.leaked_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of each web page."""
+    return main_text.page_texts(table(spark, root, "pages"))
