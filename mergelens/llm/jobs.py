@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mergelens.llm import (byte_pairs, decontamination, main_text, personal_data, quality, repeated_lines, simhash,
-                            token_counts)
+from mergelens.llm import (byte_pairs, decontamination, main_text, personal_data, quality, repeated_lines,
+                            repeated_strings, simhash, token_counts)
 
 
 def vocabulary(name: str) -> str:
@@ -59,3 +59,8 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of each web page."""
     return main_text.page_texts(table(spark, root, "pages"))
+
+
+def drop_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere."""
+    return repeated_strings.string_digests(table(spark, root, "documents"))
