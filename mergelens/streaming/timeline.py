@@ -24,15 +24,19 @@ def utc_date(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def distinct_activity(events: DataFrame, lateness: str = "21 days") -> DataFrame:
+def distinct_activity(events: DataFrame) -> DataFrame:
     """Timeline rows with redeliveries removed, tagged with their UTC day.
 
-    De-duplication on every column is the only stateful step; the watermark
-    on the event time keeps its state for rows up to ``lateness`` late and
-    then lets Spark evict it.  Each micro-batch then adds its per-(day,
-    event) counts to the log.
+    De-duplication is the only stateful step.  It has no watermark, because
+    rows of any age count and may be redelivered; its state holds two hashes
+    per distinct row.  Each micro-batch then adds its per-(day, event)
+    counts to the log.
     """
-    deduped = events.withWatermark("created_at", lateness).dropDuplicates(events.columns)
+    columns = [F.col(c) for c in events.columns]
+    # nulls don't change a hash, so their places are hashed too
+    nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
+    deduped = (events.withColumn("_a", F.xxhash64(nulls, *columns)).withColumn("_b", F.xxhash64(*columns[::-1], nulls))
+               .dropDuplicates(["_a", "_b"]))
     return deduped.select(utc_date(F.col("created_at")).alias("day"), "event")
 
 
@@ -121,12 +125,12 @@ def stream_source(spark: SparkSession, path: str, schema, files_per_batch: int =
     return stream.select(*schema.fieldNames())
 
 
-def pr_activity_counts(spark: SparkSession, source: str, out: str, lateness: str = "21 days") -> DataFrame:
+def pr_activity_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Stream the timeline folder ``source`` into the per-day event counts
     kept under ``out``; returns the current counts."""
     from mergelens.sources.schemas import TABLES
     events = stream_source(spark, source, TABLES["pr_timeline"].schema)
-    run_to_log(distinct_activity(events, lateness), f"{out}/log", f"{out}/checkpoint",
+    run_to_log(distinct_activity(events), f"{out}/log", f"{out}/checkpoint",
                transform=count_increments)
     log = read_log(spark, f"{out}/log", "day DATE, event STRING, events BIGINT")
     return log.groupBy("day", "event").agg(F.sum("events").cast("long").alias("events"))

@@ -1,3 +1,4 @@
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -39,3 +40,13 @@ def test_incremental_table_equals_batch_features(spark, data_root):
     d_cols, d_rows = duck_rows(ref.INCREMENTAL_FEATURE_UPSERT, root, ref.RAW_TABLES)
     assert s_cols == d_cols
     assert normalise(s_rows) == normalise(d_rows)
+
+
+def test_rows_of_any_age_are_counted_once(spark, scratch):
+    """The newest events arrive first, in separate batches, and one is delivered again at the end."""
+    newest_first = [(i, "opened", "a", dt.datetime(2025, 8, 30) - dt.timedelta(days=40 * i)) for i in range(3)]
+    for arrival in [*newest_first, newest_first[0]]:
+        spark.createDataFrame([(*arrival, arrival[3])], "pr_id long, event string, actor string, created_at timestamp, "
+                              "ingested_at timestamp").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        counts = timeline.pr_activity_counts(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert sorted(r.events for r in counts) == [1, 1, 1]
