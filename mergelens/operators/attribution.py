@@ -42,7 +42,7 @@ from mergelens.operators.scoring import python_partitions
 
 LEAF_SCHEMA = ("tree_id INT, leaf_id INT, value DOUBLE, feats ARRAY<INT>, lo ARRAY<DOUBLE>, "
                "hi ARRAY<DOUBLE>, z ARRAY<DOUBLE>")
-ATTRIBUTION_SCHEMA = ("id BIGINT, _rh BIGINT, feature STRING, value DOUBLE, phi DOUBLE, "
+ATTRIBUTION_SCHEMA = ("id BIGINT, feature STRING, value DOUBLE, phi DOUBLE, "
                       "base_value DOUBLE, prediction DOUBLE")
 
 # The per-row code of this module runs in Python workers; ship it with the
@@ -170,24 +170,26 @@ def explain_rows(forest: dict, X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return phi / forest["n_trees"], pred / forest["n_trees"]
 
 
-def _explain_partitions(broadcast_paths, features, id_col):
+def _explain_partitions(blocks, features, id_col):
     names = list(features)
 
     def run(batches):
-        forest = broadcast_paths.value
         for pdf in batches:
             if pdf.empty:
                 continue
             X = pdf[names].to_numpy(dtype=float)
-            phi, pred = explain_rows(forest, X)
+            phi = pred = base = 0.0
+            for block in blocks:
+                block_phi, block_pred = explain_rows(block.value, X)
+                phi, pred = phi + block_phi, pred + block_pred
+                base += block.value["base"] / block.value["n_trees"]
             n, p = phi.shape
             yield pd.DataFrame({
                 "id": np.repeat(pdf[id_col].to_numpy(), p),
-                "_rh": np.repeat(pdf["_rh"].to_numpy(), p),
                 "feature": np.tile(np.array(names, dtype=object), n),
                 "value": X.reshape(-1),
                 "phi": phi.reshape(-1),
-                "base_value": np.full(n * p, forest["base"] / forest["n_trees"]),
+                "base_value": np.full(n * p, base),
                 "prediction": np.repeat(pred, p),
             })
     return run
@@ -224,19 +226,12 @@ def shapley_attributions(rows: DataFrame, nodes: DataFrame | None, features, id_
     data = (rows.select(F.col(id_col).alias("id"), row_hash(rows.select(id_col, *features)).alias("_rh"),
                         *[F.col(f).cast("double").alias(f) for f in features])
             .repartition(python_partitions(spark), "id", "_rh"))
-    parts = []
+    handles = []
     for block in blocks:
         block_rows = paths.where(F.col("tree_id").isin(block)).toPandas()
         forest = forest_arrays(block_rows, n_trees)
-        handle = spark.sparkContext.broadcast(forest)
-        parts.append(data.mapInPandas(_explain_partitions(handle, features, "id"), ATTRIBUTION_SCHEMA))
-    out = parts[0]
-    if len(parts) > 1:
-        for extra in parts[1:]:
-            out = out.unionByName(extra)
-        out = (out.groupBy("id", "_rh", "feature", "value")
-               .agg(F.sum("phi").alias("phi"), F.sum("base_value").alias("base_value"),
-                    F.sum("prediction").alias("prediction")))
+        handles.append(spark.sparkContext.broadcast(forest))
+    out = data.mapInPandas(_explain_partitions(handles, features, "id"), ATTRIBUTION_SCHEMA)
     return out.select(F.col("id").alias(id_col), "feature", "value", "phi", "base_value", "prediction")
 
 
