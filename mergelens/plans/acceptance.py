@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from mergelens.operators.dataset import (
     with_class_weights,
 )
 from mergelens.operators.features import build_pr_features, enrich_pr_features
-from mergelens.session import shared_path
+from mergelens.session import fresh_path, shared_path
 from mergelens.sources import artifacts, fs
 from mergelens.sources.reader import load_tables, table_path
 from mergelens.sources.schemas import MODEL_TABLES
@@ -104,11 +103,11 @@ def matrix_for(spark: SparkSession, root: str) -> DataFrame:
 def split_matrix(spark: SparkSession, root: str, test_size: float = TEST_SIZE,
                  seed: int = SEED) -> DataFrame:
     """The model matrix with its split.  The split reads the matrix twice
-    (class counts, then ranks), so the matrix is persisted (memory, spilling
-    to disk) and the features are computed once; a lost executor's blocks
-    are rebuilt from lineage."""
-    matrix = matrix_for(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    return stratified_split(matrix, test_size, seed)
+    (class counts, then ranks), so the matrix is written to the shared folder
+    once; each call reads the tables as they are then."""
+    path = fresh_path(spark, "matrix")
+    matrix_for(spark, root).write.parquet(path)
+    return stratified_split(spark.read.parquet(path), test_size, seed)
 
 
 def _load(spark: SparkSession, attempt: str) -> TrainedModel:

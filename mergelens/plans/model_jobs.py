@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,11 +68,12 @@ def apply_feature_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of every raw table and of the derived tables."""
-    raw = load_tables(spark, root, parse=False)
+    raw = load_tables(spark, root, parse=False, as_stored=True)
     t = load_tables(spark, root)
-    # The feature rows feed every derived table counted here, so they are
-    # computed once and kept (memory, spilling to disk).
-    wide = acceptance.build_pr_features(t, keep_created_at=True).persist(StorageLevel.MEMORY_AND_DISK)
+    # The feature rows feed every derived table counted here, so they are written once.
+    path = fresh_path(spark, "features")
+    acceptance.build_pr_features(t, keep_created_at=True).write.parquet(path)
+    wide = spark.read.parquet(path)
     features = wide.drop("created_at")
     enriched = acceptance.enrich_pr_features(wide, t["user"], t["repo"])
     matrix = dataset.model_matrix(enriched)
@@ -196,7 +196,9 @@ def explain_example_prs(spark: SparkSession, root: str) -> DataFrame:
     trained = shared_model(spark, root)
     test = trained.test_rows()
     examples = dataset.first_per_class(test, acceptance.SEED)
-    chosen = test.join(examples, ["id", "accepted_pr"], "left_semi")
+    # an author listed twice gives a PR several rows: explain one of them
+    rows = test.join(examples, ["id", "accepted_pr"], "left_semi")
+    chosen = rows.groupBy("id", "accepted_pr").agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
     attr = trained.attributions(spark, chosen)
     labels = chosen.select("id", "accepted_pr").distinct()
     return attr.join(labels, "id").select("id", "accepted_pr", "feature", "value", "phi", "base_value",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,14 +35,14 @@ def build_session(master: str | None = None, app_name: str = "mergelens",
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the cluster sets no such folder (a laptop or a test), a fresh private
-    folder is created and registered as the checkpoint directory.
+    When the cluster sets no such folder, one under the warehouse, which all
+    executors share too, becomes the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="mergelens-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/mergelens-shared"
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

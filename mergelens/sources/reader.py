@@ -67,16 +67,29 @@ def parse_dates(df: DataFrame, columns) -> DataFrame:
     return out
 
 
-def read_table(spark: SparkSession, root: str, name: str, parse: bool = True) -> DataFrame:
-    """One table under ``root`` with its declared schema.
+def as_declared(stored: DataFrame, schema: StructType) -> StructType:
+    """The stored columns, with the declared type where there is one."""
+    declared = {f.name: f for f in schema.fields}
+    return StructType([declared.get(f.name, f) for f in stored.schema.fields])
+
+
+def read_table(spark: SparkSession, root: str, name: str, parse: bool = True, as_stored: bool = False) -> DataFrame:
+    """One table under ``root`` with its declared column types.
+
+    Absent columns are null and undeclared ones left out, so that jobs find
+    what they need.  With ``as_stored``, and always for ``repository``, whose
+    columns have several names, the table has the columns that the file has.
 
     A missing optional table is replaced by an empty table of the declared
     schema; a missing ``pull_request``, ``author`` or ``repository`` raises.
     """
     spec = spec_for(name)
     path = table_path(root, name)
-    df = read_table_safe(spark, path, spec.schema)
-    if not df.columns:
+    df = read_table_safe(spark, path)
+    if df.columns:
+        whole = as_stored or name == "repo"
+        df = spark.read.schema(as_declared(df, spec.schema) if whole else spec.schema).parquet(path)
+    else:
         if spec.required:
             raise MissingTableError(f"required table {spec.file} is missing or unreadable at {path}")
         df = empty_frame(spark, spec.schema)
@@ -84,7 +97,7 @@ def read_table(spark: SparkSession, root: str, name: str, parse: bool = True) ->
 
 
 def load_tables(spark: SparkSession, root: str, names=None, parse: bool = True,
-                register_views: bool = False) -> dict[str, DataFrame]:
+                register_views: bool = False, as_stored: bool = False) -> dict[str, DataFrame]:
     """Load tables by key (``pr``, ``user``, ``repo``, ...).
 
     Required tables are checked first so the job fails early, by name.
@@ -96,7 +109,7 @@ def load_tables(spark: SparkSession, root: str, names=None, parse: bool = True,
                and not read_table_safe(spark, table_path(root, k)).columns]
     if missing:
         raise MissingTableError(f"required tables missing or unreadable under {root}: {', '.join(missing)}")
-    tables = {k: read_table(spark, root, k, parse=parse) for k in keys}
+    tables = {k: read_table(spark, root, k, parse=parse, as_stored=as_stored) for k in keys}
     if register_views:
         for k, df in tables.items():
             df.createOrReplaceTempView(k)
@@ -125,7 +138,7 @@ def load_pr_dataset(spark: SparkSession, root: str) -> DataFrame:
     values that did not parse).  Tables are registered as views under their
     keys and file names.
     """
-    raw = load_tables(spark, root, parse=False, register_views=False)
+    raw = load_tables(spark, root, parse=False, as_stored=True)
     rows = []
     for key, df in raw.items():
         spec = TABLES[key]

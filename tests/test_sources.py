@@ -1,5 +1,6 @@
 import pytest
 
+from mergelens.operators.joins import conform_repository
 from mergelens.sources import reader
 
 
@@ -36,3 +37,10 @@ def test_load_dataset_reports_every_table(spark, data_root):
     out = {r["table_name"]: r for r in reader.load_pr_dataset(spark, f"{data_root}/sf0.001").collect()}
     assert len(out) == 12 and out["pull_request"]["column_count"] == 15
     assert spark.table("pr").count() == out["pull_request"]["row_count"]
+
+
+def test_stored_repository_columns_keep_their_names(spark, scratch):
+    spark.createDataFrame([(7, 3, 5)], "id long, forks_count long, stargazers_count long") \
+        .write.parquet(f"{scratch}/repository.parquet")
+    row = conform_repository(reader.read_table(spark, scratch, "repo")).first()
+    assert row.asDict() == {"repo_id": 7, "forks": 3, "stars": 5}
