@@ -27,10 +27,6 @@ from mergelens.operators.joins import (
 # Join keys are never filled: a NULL key must match nothing.
 KEY_COLUMNS = ("id", "number", "repo_id", "user_id", "pr_id", "issue_id")
 
-# Upper bound on distinct agent values: the indicator columns become part of
-# the schema, so their number must stay small.
-MAX_AGENT_CATEGORIES = 1000
-
 FEATURE_COLUMNS = [
     "id", "number", "repo_id", "user_id", "agent", "state", "accepted_pr",
     "title_length", "body_length", "commits", "changed_files", "additions", "deletions",
@@ -68,14 +64,10 @@ def sanitize(df: DataFrame, keys=KEY_COLUMNS) -> DataFrame:
 def agent_categories(df: DataFrame, col: str = "agent") -> list[str]:
     """Distinct non-NULL values of the category column over the whole table.
 
-    Only the distinct values reach the driver, and their number is capped:
-    the result defines output columns, so it must be small.
+    Each value becomes an output column, so the distinct values (and nothing
+    else) reach the driver.
     """
-    values = [r[0] for r in (df.select(col).where(F.col(col).isNotNull()).distinct()
-                             .limit(MAX_AGENT_CATEGORIES + 1).collect())]
-    if len(values) > MAX_AGENT_CATEGORIES:
-        raise CategoryError(f"more than {MAX_AGENT_CATEGORIES} distinct values in {col}")
-    return sorted(values)
+    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
 def indicator_names(values, prefix: str = "agent_") -> dict[str, str]:

@@ -66,7 +66,7 @@ def acceptance_by_task_type(pr: DataFrame, task_type: DataFrame) -> DataFrame:
     ignored."""
     labels = pr_labels(pr).select("id", "accepted_pr")
     types = (task_type.where(F.col("pr_id").isNotNull())
-             .select(F.col("pr_id").alias("id"), F.lower(F.trim("type")).alias("task_type"))
+             .select(F.col("pr_id").alias("id"), F.lower(F.regexp_replace("type", r"^\s+|\s+$", "")).alias("task_type"))
              .distinct())
     typed = labels.join(types, "id", "left").select(
         "id", "accepted_pr", F.coalesce("task_type", F.lit("unknown")).alias("task_type")).distinct()
@@ -105,8 +105,8 @@ def long_features(matrix: DataFrame, features, label: str = "accepted_pr") -> Da
 
 def feature_means_by_label(matrix: DataFrame, features, label: str = "accepted_pr") -> DataFrame:
     """Per (feature, label): rows and the mean of the feature."""
-    return (long_features(matrix, features, label).groupBy("feature", label)
-            .agg(F.count(F.lit(1)).alias("rows"), F.avg("value").alias("mean")))
+    means = matrix.groupBy(label).agg(F.count(F.lit(1)).alias("rows"), *[F.avg(f).alias(f) for f in features])
+    return means.unpivot([label, "rows"], list(features), "feature", "mean").select("feature", label, "rows", "mean")
 
 
 def approx_duration_quantiles_by_agent(features: DataFrame) -> DataFrame:
@@ -118,17 +118,18 @@ def approx_duration_quantiles_by_agent(features: DataFrame) -> DataFrame:
             .select("agent", "accepted_pr", "prs", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-def approx_reviewers_per_repo(pr: DataFrame, reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct reviewers per repository (HyperLogLog++).
+def approx_reviewers_per_repo(pr: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Distinct reviewers per repository.
 
-    The sketch keeps memory per repository constant however many reviews a
-    hot repository has; ``rsd`` 0.01 keeps the error well inside 5%.
+    The count is exact: a sketch can be off by one reviewer in a dozen for a
+    few repositories.  Reviewers are made distinct per repository first, so a
+    hot repository's reviews are spread over many tasks.
     """
     r = reviews.where(F.col("pr_id").isNotNull() & reviews["user"].isNotNull()) \
         .select(F.col("pr_id").alias("id"), reviews["user"].alias("reviewer"))
     p = pr.select("id", "repo_id").where(F.col("repo_id").isNotNull())
-    return (r.join(p, "id").groupBy("repo_id")
-            .agg(F.approx_count_distinct("reviewer", rsd).cast("double").alias("reviewers")))
+    return (r.distinct().join(p, "id").select("repo_id", "reviewer").distinct().groupBy("repo_id")
+            .agg(F.count(F.lit(1)).cast("double").alias("reviewers")))
 
 
 def review_comment_number_collisions(prs: DataFrame, review_comments: DataFrame) -> DataFrame:

@@ -38,3 +38,19 @@ def test_calibration_deciles(spark):
     assert sorted(out) == [0, 1, 5, 9]
     assert out[9]["rows"] == 2 and out[9]["acceptance_rate"] == 1.0
     assert pd.isna(out.get(3))
+
+
+def test_reviewer_counts_are_exact(spark):
+    pr = spark.createDataFrame([(i, i % 2) for i in range(40)], "id long, repo_id long")
+    reviews = spark.createDataFrame([(i, f"reviewer {(i + k) % 14}") for i in range(40) for k in range(3)] * 2,
+                                    "pr_id long, user string")
+    rows = reports.approx_reviewers_per_repo(pr, reviews).collect()
+    assert {r.repo_id: r.reviewers for r in rows} == {0: 14.0, 1: 14.0}
+
+
+def test_white_space_around_a_task_type_does_not_matter(spark):
+    pr = spark.createDataFrame([(1, "closed", "2025-05-01T00:00:00Z", 1, 1, "x", None, None), (2, "open", None, 1, 1, "x", None, None)],
+                               "id long, state string, merged_at string, repo_id long, user_id long, agent string, "
+                               "created_at string, closed_at string")
+    types = spark.createDataFrame([(1, "Fix\t"), (2, " fix\n")], "pr_id long, type string")
+    assert [(r.task_type, r.prs) for r in reports.acceptance_by_task_type(pr, types).collect()] == [("fix", 2)]
