@@ -9,9 +9,8 @@ pre-token. A merge leaves outdated entries behind; they are skipped when they co
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
+from array import array
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,8 @@ from mergelens.llm.rows import add_columns, whole_text
 
 #: The split pattern that belongs to the vocabulary's rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens whose result a task remembers; beyond that it starts anew.
-REMEMBERED = 800_000
+#: Pre-tokens whose result a Python worker remembers in each of two generations.
+REMEMBERED = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,28 +34,41 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder(dict):
-    """Maps a pre-token to its token ids; looks up what it has seen before."""
+    """Maps a pre-token to its token ids, as bytes of 32-bit integers; looks up what it has seen before.
+
+    It is broadcast as a whole, so a worker keeps what it has seen from one task to the next.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         super().__init__()
-        self.ranks, self.split = ranks, regex.compile(pattern).findall
+        self.older: dict[str, bytes] = {}
+        self.ranks, self.pattern, self.split = ranks, pattern, regex.compile(pattern).findall
         self.longest = max(map(len, ranks), default=0)
         self.buckets: dict[int, list[int]] = {}
         self.leaves = [0] * ((max(ranks.values(), default=0) >> 8) + 1)  # bit r & 255 of leaf r >> 8: rank r waits
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __reduce__(self):
+        return Encoder, (self.ranks, self.pattern)
+
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        data = piece.encode()
-        whole = self.ranks.get(data)
-        ids = self[piece] = self.merge(data) if whole is None else (whole,)
+        ids = self.older.get(piece)
+        if ids is None:
+            data = piece.encode()
+            whole = self.ranks.get(data)
+            ids = array("i", self.merge(data) if whole is None else [whole]).tobytes()
+        self[piece] = ids
         return ids
 
-    def merge(self, data: bytes) -> tuple[int, ...]:
+    def merge(self, data: bytes) -> list[int]:
         """Token ids of one pre-token; the queue is empty before and after."""
-        size, rank_of, buckets, leaves, top = len(data), self.ranks.get, self.buckets, self.leaves, 0
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        waits = [rank_of(data[i:i + 2]) for i in range(size - 1)] + [None]  # rank of the pair that starts at i
+        size, rank_of, buckets, leaves, longest = len(data), self.ranks.get, self.buckets, self.leaves, self.longest
+        top = 0
+        after, before = [*range(1, size + 1), size], [*range(-1, size)]
+        waits = [rank_of(data[i:i + 2]) for i in range(size - 1)]  # rank of the pair that starts at i
+        waits.append(None)
         for start, rank in enumerate(waits):
             if rank is not None:
                 if rank in buckets:
@@ -70,8 +82,10 @@ class Encoder(dict):
             leaf = leaves[high]
             rank = high << 8 | (leaf & -leaf).bit_length() - 1
             bucket = buckets[rank]
-            start = heappop(bucket)
-            if not bucket:
+            if len(bucket) > 1:
+                start = heappop(bucket)
+            else:
+                start = bucket[0]
                 del buckets[rank]
                 leaves[high] = leaf = leaf & (leaf - 1)
                 if not leaf:
@@ -82,27 +96,34 @@ class Encoder(dict):
             waits[gone] = None
             after[start] = end = after[gone]
             before[end] = start
-            left = before[start]
-            for first, last in ((start, after[end] if end < size else 0), (left, end if left >= 0 else 0)):
-                if last:
-                    waits[first] = rank = rank_of(data[first:last]) if last - first <= self.longest else None
-                    if rank is not None:
-                        if rank in buckets:
-                            heappush(buckets[rank], first)
-                        else:
-                            buckets[rank] = [first]
-                            leaves[rank >> 8] |= 1 << (rank & 255)
-                            top |= 1 << (rank >> 8)
-                elif first == start:
-                    waits[start] = None
+            last = after[end]
+            waits[start] = rank = rank_of(data[start:last]) if end < size and last - start <= longest else None
+            if rank is not None:
+                if rank in buckets:
+                    heappush(buckets[rank], start)
+                else:
+                    buckets[rank] = [start]
+                    leaves[rank >> 8] |= 1 << (rank & 255)
+                    top |= 1 << (rank >> 8)
+            start = before[start]
+            if start >= 0:
+                waits[start] = rank = rank_of(data[start:end]) if end - start <= longest else None
+                if rank is not None:
+                    if rank in buckets:
+                        heappush(buckets[rank], start)
+                    else:
+                        buckets[rank] = [start]
+                        leaves[rank >> 8] |= 1 << (rank & 255)
+                        top |= 1 << (rank >> 8)
         ids, start = [], 0
         while start < size:
-            ids.append(self.ranks[data[start:after[start]]])
-            start = after[start]
-        return tuple(ids)
+            end = after[start]
+            ids.append(self.ranks[data[start:end]])
+            start = end
+        return ids
 
-    def encode(self, text: str) -> Iterable[int]:
-        return chain.from_iterable(map(self.__getitem__, self.split(text)))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), np.int32)
 
 
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "token_ids",
@@ -112,13 +133,13 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
     A null or empty text has no tokens. Rows are independent, so repeated rows and keys stay as they are; an input
     column called ``ids_col`` is replaced. ``keep`` names the input columns to return (default: all).
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    sent = docs.sparkSession.sparkContext.broadcast(Encoder(read_ranks(ranks_path)))
 
     def make():
-        encoder = Encoder(ranks.value)
+        encoder = sent.value
 
         def compute(texts: list[str]) -> list[pa.Array]:
-            ids = [np.fromiter(encoder.encode(t), np.int32) for t in texts]
+            ids = [encoder.encode(t) for t in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             return [pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))]
         return compute
@@ -128,14 +149,16 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: st
 
 def decode(docs: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the token ids stand for; null ids give no bytes, an unknown id fails the job."""
-    table = docs.sparkSession.sparkContext.broadcast(
-        {rank: token for token, rank in read_ranks(ranks_path).items()})
+    ranks = read_ranks(ranks_path)
+    tokens = np.full(max(ranks.values(), default=0) + 1, None, object)
+    tokens[list(ranks.values())] = list(ranks)
+    table = docs.sparkSession.sparkContext.broadcast(tokens)
 
     @F.arrow_udf(T.BinaryType())
     def joined(ids: pa.Array) -> pa.Array:
-        token = table.value.__getitem__
-        return pa.array([b"".join(map(token, row.values.to_numpy().tolist())) if row.is_valid else b""
-                         for row in ids], pa.binary())
+        ids = ids.fill_null([])
+        parts, ends = table.value[ids.values.to_numpy()], ids.offsets.to_numpy()
+        return pa.array([b"".join(parts[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return docs.withColumn(bytes_col, joined(F.col(ids_col)))
 

@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows whose values are Python objects at the same time.
+ROWS = 1000
+
 
 def whole_text(name: str) -> Column:
     """A text column with null as the empty text."""
@@ -31,7 +34,9 @@ def add_columns(df: DataFrame, inputs: list[Column], fields: list[T.StructField]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            made = compute(*(c.to_pylist() for c in batch.columns[len(kept):]))
-            yield pa.RecordBatch.from_arrays(batch.columns[:len(kept)] + made, names=schema.names)
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                made = compute(*(c.to_pylist() for c in part.columns[len(kept):]))
+                yield pa.RecordBatch.from_arrays(part.columns[:len(kept)] + made, names=schema.names)
 
     return source.mapInArrow(run, schema)

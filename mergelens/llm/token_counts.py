@@ -41,19 +41,30 @@ def read_merges(path: str) -> dict:
 
 
 class Counter(dict):
-    """Maps a pre-token to its number of tokens; looks up what it has seen before."""
+    """Maps a pre-token to its number of tokens; looks up what it has seen before.
+
+    It is broadcast as a whole, so a worker keeps what it has seen from one task to the next.
+    """
 
     def __init__(self, model: dict):
         super().__init__()
-        self.symbols, self.merges = model["bytes"], model["merges"]
+        self.older: dict[str, int] = {}
+        self.model, self.symbols, self.merges = model, model["bytes"], model["merges"]
         self.pieces = regex.compile(PATTERN).findall
         special = sorted(model["special"], key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
 
+    def __reduce__(self):
+        return Counter, (self.model,)
+
     def __missing__(self, piece: str) -> int:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        count = self[piece] = self.merged(piece.encode())
+        count = self.older.get(piece)
+        if count is None:
+            count = self.merged(piece.encode())
+        self[piece] = count
         return count
 
     def merged(self, data: bytes) -> int:
@@ -96,10 +107,10 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, text_col: str = "text",
     token; none is added. A null or empty text has 0 tokens. Repeated rows and keys stay as they are; an input column
     called ``count_col`` is replaced. ``keep`` names the input columns to return (default: all).
     """
-    model = docs.sparkSession.sparkContext.broadcast(read_merges(vocabulary_path))
+    sent = docs.sparkSession.sparkContext.broadcast(Counter(read_merges(vocabulary_path)))
 
     def make():
-        counter = Counter(model.value)
+        counter = sent.value
         return lambda texts: [pa.array(list(map(counter.count, texts)), pa.int64())]
 
     return add_columns(docs, [whole_text(text_col)], [T.StructField(count_col, T.LongType())], make, keep)
