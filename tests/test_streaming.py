@@ -1,6 +1,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from mergelens.plans import reference_sql as ref
@@ -50,3 +51,28 @@ def test_rows_of_any_age_are_counted_once(spark, scratch):
                               "ingested_at timestamp").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         counts = timeline.pr_activity_counts(spark, f"{scratch}/in", f"{scratch}/out").collect()
     assert sorted(r.events for r in counts) == [1, 1, 1]
+
+
+def test_newest_version_of_a_pull_request_replaces_the_older_and_survives_compaction(spark, scratch):
+    from mergelens.sources.schemas import TABLES
+    from mergelens.streaming.upsert import IncrementalFeatures
+
+    def prs(*rows):
+        columns = TABLES["pr"].schema.fieldNames()
+        known = [dict(id=i, number=i, agent=agent, state=state, created_at="2025-01-01T00:00:00Z", updated_at=updated,
+                      closed_at=closed, merged_at=closed) for i, agent, state, updated, closed in rows]
+        return {"pr": spark.createDataFrame([tuple(r.get(c) for c in columns) for r in known], TABLES["pr"].schema)}
+
+    store = IncrementalFeatures(spark, scratch)
+    assert not store.compact()
+    store.apply(0, prs((1, "a", "open", "2025-01-01T00:00:00Z", None), (2, "a", "open", "2025-01-01T00:00:00Z", None)))
+    assert store.compact()
+    assert store.apply(1, prs((1, "b", "closed", "2025-01-03T00:00:00Z", "2025-01-03T00:00:00Z"),
+                              (3, "b", "open", "2025-01-02T00:00:00Z", None)))
+    expected = [(1, "closed", 1, 0, 1), (2, "open", 0, 1, 0), (3, "open", 0, 0, 1)]
+    for _ in range(2):
+        rows = store.current().select("id", "state", "accepted_pr", "agent_a", "agent_b").collect()
+        assert sorted(map(tuple, rows)) == expected
+        store.compact()
+    with pytest.raises(ValueError, match="batch -1"):
+        store.apply(-1, {})
