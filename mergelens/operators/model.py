@@ -24,13 +24,18 @@ from mergelens.operators.dataset import ID, LABEL
 class ForestParams:
     """Forest settings.  The defaults are the pipeline's model: 300 trees,
     Gini impurity, bootstrap samples, floor(sqrt(p)) candidate features per
-    split and no practical depth limit (MLlib's maximum depth is 30)."""
+    split and no practical depth limit (MLlib's maximum depth is 30).
+
+    A forest's size grows with the rows it is fitted on, and the driver holds
+    all of it.  ``max_rows`` bounds both: of more training rows, about this
+    many, chosen by seeded hash, are used."""
     num_trees: int = 300
     max_depth: int = 30
     max_bins: int = 64
     seed: int = 42
     min_instances_per_node: int = 1
-    partitions: int = 8
+    max_rows: int = 100_000
+    rows_per_partition: int = 1_000
     max_memory_mb: int = 512
 
     def subset_strategy(self, p: int) -> str:
@@ -47,14 +52,19 @@ def fit_forest(train: DataFrame, features, params: ForestParams = ForestParams()
     """Fit the forest on the training rows (with ``weight`` when given).
 
     A seeded forest still depends on how rows are laid out, so rows are
-    hash-partitioned by id into a fixed number of partitions and sorted
-    within them first: the same rows always give the same model.
+    hash-partitioned into a number of partitions that follows from their
+    count, and sorted within them first: the same rows always give the same
+    model.
     """
+    rows = train.count()
+    share = min(1.0, params.max_rows / max(1, rows))
+    drawn = F.pmod(F.xxhash64(F.lit(params.seed), id_col, *features), F.lit(2**31)) < int(share * 2**31)
+    partitions = max(8, math.ceil(share * rows / params.rows_per_partition))
     cols = [id_col, F.col(label).cast("double").alias(label), *features]
     if weight_col:
         cols.append(weight_col)
-    laid_out = (train.select(*cols)
-                .repartition(params.partitions, id_col)
+    laid_out = (train.where(drawn).select(*cols)
+                .repartition(partitions, id_col, *features)
                 .sortWithinPartitions(id_col, *features))
     data = assemble(laid_out, features)
     rf = RandomForestClassifier(
@@ -79,17 +89,6 @@ def predict(model, df: DataFrame, features, label: str = LABEL, id_col: str = ID
                          (prob > F.lit(0.5)).cast("int").alias("prediction"))
 
 
-def forest_scorer(model, features):
-    """A scoring function for ``permutation_importance``: DataFrame with
-    feature columns in, the same rows with ``prediction`` out."""
-    def score(df: DataFrame) -> DataFrame:
-        scored = model.transform(assemble(df, features))
-        prob = vector_to_array("probability")[1]
-        keep = [c for c in df.columns if c not in features]
-        return scored.select(*keep, (prob > F.lit(0.5)).cast("int").alias("prediction"))
-    return score
-
-
 def node_table(spark: SparkSession, model_path: str, features) -> DataFrame:
     """One row per node of a saved forest.
 

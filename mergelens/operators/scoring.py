@@ -98,11 +98,18 @@ def python_partitions(spark: SparkSession) -> int:
     return max(2 * spark.sparkContext.defaultParallelism, shuffle)
 
 
+def matrix_scorer(spark: SparkSession, nodes: DataFrame):
+    """A function for Python workers: feature matrix in, probabilities out."""
+    handle = spark.sparkContext.broadcast(forest_arrays(nodes))
+    return lambda X: forest_probability(handle.value, X)
+
+
 def node_scorer(spark: SparkSession, nodes: DataFrame, features):
     """A scoring function: the same rows minus the feature columns, plus
-    ``probability`` and ``prediction`` (1 when probability > 0.5)."""
+    ``probability`` and ``prediction`` (1 when probability > 0.5).  Rows are
+    scored where they are read, without a shuffle."""
     features = list(features)
-    handle = spark.sparkContext.broadcast(forest_arrays(nodes))
+    probability = matrix_scorer(spark, nodes)
 
     def score(df: DataFrame) -> DataFrame:
         keep = [c for c in df.columns if c not in features]
@@ -110,17 +117,15 @@ def node_scorer(spark: SparkSession, nodes: DataFrame, features):
         schema = (schema + ", " if schema else "") + "probability DOUBLE, prediction INT"
 
         def run(batches):
-            forest = handle.value
             for pdf in batches:
                 X = pdf[features].to_numpy(dtype=float)
-                p = forest_probability(forest, X)
+                p = probability(X)
                 out = pdf[keep].copy()
                 out["probability"] = p
                 out["prediction"] = (p > 0.5).astype(np.int32)
                 yield out
 
         return (df.select(*keep, *[F.col(f).cast("double") for f in features])
-                .repartition(python_partitions(spark))
                 .mapInPandas(run, schema))
 
     return score

@@ -85,6 +85,10 @@ class TrainedModel:
         """Vectorised scoring from the node table (equal to MLlib's)."""
         return scoring.node_scorer(spark, self.nodes(spark), self.features)
 
+    def probability(self, spark: SparkSession):
+        """The forest as a function of a feature matrix, for Python workers."""
+        return scoring.matrix_scorer(spark, self.nodes(spark))
+
     def predict(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
         """id, label, probability and prediction for model rows."""
         cols = [c for c in (ID, LABEL) if c in rows.columns]
@@ -123,11 +127,7 @@ def train(spark: SparkSession, root: str, model_dir: str,
     rows only, and save the model, feature list, split and importances into a
     new attempt that is committed last."""
     attempt = artifacts.new_attempt(model_dir)
-    # The features are computed once into a written table; the split (which
-    # needs class counts first) then reads that table instead of recomputing.
-    matrix_for(spark, root).write.parquet(f"{attempt}/unsplit")
-    unsplit = spark.read.parquet(f"{attempt}/unsplit")
-    stratified_split(unsplit, test_size, seed).write.parquet(f"{attempt}/matrix")
+    split_matrix(spark, root, test_size, seed).write.parquet(f"{attempt}/matrix")
     matrix = spark.read.parquet(f"{attempt}/matrix")
     features = feature_columns(matrix)
     matrix.select(ID, LABEL, "split").write.parquet(f"{attempt}/split")
@@ -179,7 +179,7 @@ def permutation_importances(spark: SparkSession, trained: TrainedModel, test: Da
                             repeats: int = PERMUTATION_REPEATS, seed: int = SEED) -> DataFrame:
     test = trained.test_rows() if test is None else test
     return permutation.permutation_importance(
-        trained.scorer(spark), test, trained.features,
+        trained.probability(spark), test, trained.features,
         repeats=repeats, seed=seed, used_features=used_features(spark, trained))
 
 

@@ -28,8 +28,10 @@ def model_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
-    """Each model row's side of the seeded 80/20 split, stratified by label."""
-    return acceptance.split_matrix(spark, root).select("id", "accepted_pr", "split")
+    """Each model row's side of the seeded 80/20 split, stratified by label, saved and read back."""
+    path = fresh_path(spark, "split")
+    acceptance.split_matrix(spark, root).select("id", "accepted_pr", "split").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _split_rows(spark, root, side):

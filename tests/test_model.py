@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from mergelens.operators import attribution, dataset, metrics, model as forest, permutation
+from mergelens.operators import attribution, dataset, metrics, model as forest, permutation, scoring
 from mergelens.plans import acceptance
 from mergelens.sources import artifacts
 
@@ -67,7 +67,7 @@ def test_permutation_importance_laws(spark, trained):
     tm, _, _ = trained
     test = tm.test_rows().withColumn("constant_zero", F.lit(0.0))
     feats = tm.features
-    score = forest.forest_scorer(tm.model, feats)
+    score = tm.probability(spark)
     out = {r["feature"]: r for r in permutation.permutation_importance(
         score, test, feats, repeats=3, used_features=feats[:3]).collect()}
     assert set(out) == set(feats)
@@ -84,7 +84,37 @@ def test_report_beats_nothing_worse_than_zero(spark, trained):
     rep = {r["row"]: r for r in acceptance.hold_out_report(tm).collect()}
     n_test = tm.test_rows().count()
     assert rep["accuracy"]["support"] == n_test
-    assert 0 <= rep["accuracy"]["f1"] <= 1
+    assert rep["accuracy"]["f1"] == pytest.approx(
+        tm.predict(spark, tm.test_rows()).select(F.avg((F.col("prediction") == F.col("accepted_pr")).cast("int")))
+        .first()[0])
+
+
+def test_forest_beats_the_majority_class(spark, data_root, scratch):
+    tm = acceptance.train(spark, f"{data_root}/sf0.01", scratch, forest.ForestParams(num_trees=20, max_depth=12))
+    accuracy, accepted = tm.predict(spark, tm.test_rows()).select(
+        F.avg((F.col("prediction") == F.col("accepted_pr")).cast("int")), F.avg("accepted_pr")).first()
+    assert accuracy >= max(accepted, 1 - accepted) + 0.05
+
+
+def test_permuting_the_only_feature_that_counts_halves_the_accuracy(spark):
+    rows = spark.range(400).select("id", (F.col("id") % 2).cast("int").alias("accepted_pr"),
+                                   (F.col("id") % 2).cast("double").alias("decides"), F.rand(1).alias("noise"))
+    nodes = spark.createDataFrame(
+        [(0, 0, 0, 0.5, 1, 2, 0.5), (0, 1, None, None, None, None, 0.0), (0, 2, None, None, None, None, 1.0)],
+        "tree_id int, node_id int, feature_index int, threshold double, left_id int, right_id int, p_accepted double")
+    found = permutation.permutation_importance(scoring.matrix_scorer(spark, nodes), rows, ["decides", "noise"])
+    by_feature = {r["feature"]: r for r in found.collect()}
+    assert by_feature["decides"]["importance_mean"] == pytest.approx(0.5, abs=0.05)
+    assert 0 < by_feature["decides"]["importance_std"] < 0.1
+    assert by_feature["noise"]["importance_mean"] == by_feature["noise"]["importance_std"] == 0.0
+
+
+def test_rows_of_the_fit_are_bounded(spark, scratch):
+    rows = spark.range(4000).select("id", (F.col("id") % 2).alias("accepted_pr"), F.rand(1).alias("x"))
+    model = forest.fit_forest(rows, ["x"], forest.ForestParams(num_trees=2, max_depth=3, max_rows=400), weight_col=None)
+    model.save(f"{scratch}/model")
+    roots = forest.node_table(spark, f"{scratch}/model", ["x"]).where("node_id = 0").collect()
+    assert all(250 < r["cover"] < 550 for r in roots)
 
 
 def test_manifest_round_trip_and_missing_features(spark, trained, scratch):
