@@ -151,3 +151,15 @@ def test_partly_written_attempt_is_never_loaded(spark, trained):
     with open(os.path.join(partial, "model", "part"), "w") as fh:
         fh.write("incomplete")
     assert artifacts.latest_committed(spark, path) == tm.path
+
+
+def test_saved_model_gives_the_report_of_its_training_and_writes_its_results(spark, trained, scratch):
+    tm, path, root = trained
+    report = {tuple(r) for r in acceptance.hold_out_report(tm).collect()}
+    assert {tuple(r) for r in acceptance.evaluate_saved(spark, root, path, scratch).collect()} == report
+    assert artifacts.latest_committed(spark, path) == tm.path
+    written = artifacts.read_csv_table(spark, f"{scratch}/permutation_importances").collect()
+    expected = {r["feature"]: r["importance_mean"] for r in acceptance.permutation_importances(spark, tm).collect()}
+    assert {r["feature"]: float(r["importance_mean"]) for r in written} == pytest.approx(expected)
+    rows = {r["row"]: r for r in artifacts.read_csv_table(spark, f"{scratch}/classification_report").collect()}
+    assert len(rows) == len(report)
