@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergelens.functions.columns import days_between, parse_instant, pr_number_from_url, text_length, utc_hour
-from mergelens.operators import joins, quality, reports, rollups
+from mergelens.operators import joins, opening, outcomes, quality, reports, rollups
 from mergelens.operators.features import (
     acceptance_label as label_expr,
     agent_one_hot as one_hot,
@@ -303,3 +303,47 @@ def review_latency_by_agent(spark: SparkSession, root: str) -> DataFrame:
     """Hours from PR creation to first review, per agent and label."""
     t = _tables(spark, root, FEATURE_TABLES)
     return reports.review_latency_by_agent(build_features(t, keep_created_at=True), t["pr_reviews"])
+
+
+# ---- outcomes ----------------------------------------------------------------
+
+def merge_latency_by_repository_size(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from creation to merge, by how many stars the repository has."""
+    t = _tables(spark, root, ["pr", "repo"])
+    return outcomes.merge_latency_by_repository_size(t["pr"], t["repo"])
+
+
+def change_request_response_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """How often and how fast new commits follow a reviewer's request for changes, per agent."""
+    t = _tables(spark, root, ["pr", "pr_reviews", "pr_timeline"])
+    return outcomes.change_request_response_by_agent(t["pr"], t["pr_reviews"], t["pr_timeline"])
+
+
+def issue_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """How many PRs attempted each issue, and how long it took until one was merged."""
+    t = _tables(spark, root, ["issue", "related_issue", "pr"])
+    return outcomes.issue_attempts(t["issue"], t["related_issue"], t["pr"])
+
+
+def rework_after_merge_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """The share of merged files that another merged PR changes within 30 days, per agent."""
+    t = _tables(spark, root, ["pr", "pr_commit_details"])
+    return outcomes.rework_after_merge_by_agent(t["pr"], t["pr_commit_details"])
+
+
+def agent_effect_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    """Acceptance of each agent's PRs against others of similar size in the same repository."""
+    return outcomes.agent_effect_adjusted(pr_features(spark, root))
+
+
+def opening_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """One feature row per PR from what was known when it opened."""
+    t = _tables(spark, root, ["pr", "pr_commits", "pr_commit_details"])
+    return opening.opening_time_features(t["pr"], t["pr_commits"], t["pr_commit_details"])
+
+
+def backtest_acceptance_at_opening(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly forecasts of acceptance from opening-time features, against what happened."""
+    t = _tables(spark, root, ["pr", "pr_commits", "pr_commit_details"])
+    return opening.backtest_by_month(opening.opening_time_features(
+        t["pr"], t["pr_commits"], t["pr_commit_details"], keep=["created_at", "closed_at"]))

@@ -448,3 +448,102 @@ SELECT m.number, prs, coalesce(comments, 0) AS comments, prs * coalesce(comments
        prs * coalesce(comments, 0) - matched AS wrong
 FROM m LEFT JOIN per_number USING (number)
 """
+
+_MERGED = f"""
+merged AS (
+  SELECT id, repo_id, agent, {_instant('created_at')} AS created_ts, {_instant('closed_at')} AS closed_ts,
+         {_instant('merged_at')} AS merged_ts, user_id, title, body,
+         CAST(state = 'closed' AND {_instant('merged_at')} IS NOT NULL AS INTEGER) AS accepted_pr
+  FROM pull_request
+)
+"""
+
+CHANGE_REQUEST_RESPONSE_BY_AGENT = f"""
+WITH {_MERGED}, req AS (
+  SELECT DISTINCT ON (r.id) r.id, r.pr_id, r.submitted_at, m.agent, coalesce(m.accepted_pr, 0) AS accepted
+  FROM pr_reviews r JOIN merged m ON m.id = r.pr_id
+  WHERE r.state = 'CHANGES_REQUESTED' AND r.submitted_at IS NOT NULL
+), answers AS (
+  SELECT req.*, (SELECT min(t.created_at) FROM pr_timeline t WHERE t.pr_id = req.pr_id
+                 AND t.event IN ('committed', 'head_ref_force_pushed') AND t.created_at > req.submitted_at) AS answer
+  FROM req
+)
+SELECT agent, count(*) AS requests, count(answer) AS answered,
+       avg({_days('answer', 'submitted_at')} * 24) AS mean_hours_to_answer,
+       avg(accepted) FILTER (answer IS NOT NULL) AS accepted_share_answered,
+       avg(accepted) FILTER (answer IS NULL) AS accepted_share_unanswered
+FROM answers GROUP BY agent
+"""
+
+ISSUE_ATTEMPTS = f"""
+WITH {_MERGED}, tries AS (
+  SELECT DISTINCT i.id AS issue_id, i.created_at AS issue_ts, m.id, m.agent, m.created_ts, m.accepted_pr,
+         CASE WHEN m.accepted_pr = 1 THEN m.merged_ts END AS merged_ts
+  FROM related_issue r JOIN issue i ON i.id = r.issue_id JOIN merged m ON m.id = CAST(trunc(r.pr_id) AS BIGINT)
+), firsts AS (SELECT *, min(merged_ts) OVER (PARTITION BY issue_id) AS first_ts FROM tries)
+SELECT issue_id, count(*) AS attempts, count(DISTINCT agent) AS agents,
+       CAST(coalesce(sum(accepted_pr), 0) AS BIGINT) AS accepted, min(first_ts) AS first_merged_at,
+       CASE WHEN min(first_ts) IS NOT NULL THEN count(*) FILTER (created_ts <= first_ts) END AS attempts_until_merge,
+       min({_days('first_ts', 'issue_ts')}) AS days_to_merge
+FROM firsts GROUP BY issue_id
+"""
+
+REWORK_AFTER_MERGE_BY_AGENT = f"""
+WITH {_MERGED}, files AS (
+  SELECT DISTINCT m.id, m.repo_id, m.agent, m.merged_ts, d.filename
+  FROM merged m JOIN pr_commit_details d ON d.pr_id = m.id WHERE m.accepted_pr = 1 AND d.filename IS NOT NULL
+), again AS (
+  SELECT f.agent, EXISTS (SELECT 1 FROM files g WHERE g.repo_id = f.repo_id AND g.filename = f.filename
+                          AND g.merged_ts > f.merged_ts AND g.merged_ts <= f.merged_ts + INTERVAL 720 HOUR) AS reworked
+  FROM files f
+), per_agent AS (SELECT agent, count(*) AS files, count(*) FILTER (reworked) AS reworked_files FROM again GROUP BY agent),
+prs AS (SELECT agent, count(*) AS merged_prs FROM merged WHERE accepted_pr = 1 GROUP BY agent)
+SELECT prs.agent, merged_prs, coalesce(files, 0) AS files, coalesce(reworked_files, 0) AS reworked_files,
+       reworked_files / files AS rework_rate
+FROM prs LEFT JOIN per_agent ON per_agent.agent IS NOT DISTINCT FROM prs.agent
+"""
+
+AGENT_EFFECT_ADJUSTED = f"""
+WITH {_FEATURES_CTE}, f AS (
+  SELECT agent, accepted_pr, repo_id, CASE WHEN total_changes < 10 THEN 0 WHEN total_changes < 100 THEN 1
+                                           WHEN total_changes < 1000 THEN 2 ELSE 3 END AS size
+  FROM features WHERE agent IS NOT NULL
+), agents AS (SELECT DISTINCT agent FROM f), strata AS (
+  SELECT x.agent, CAST(count(*) AS DOUBLE) AS n,
+         CAST(count(*) FILTER (f.agent = x.agent AND accepted_pr = 1) AS DOUBLE) AS a,
+         CAST(count(*) FILTER (f.agent = x.agent AND accepted_pr = 0) AS DOUBLE) AS b,
+         CAST(count(*) FILTER (f.agent <> x.agent AND accepted_pr = 1) AS DOUBLE) AS c,
+         CAST(count(*) FILTER (f.agent <> x.agent AND accepted_pr = 0) AS DOUBLE) AS d
+  FROM f, agents x GROUP BY x.agent, repo_id, size
+), sums AS (
+  SELECT agent, CAST(sum(a + b) AS BIGINT) AS prs, sum(a) / sum(a + b) AS acceptance_rate,
+         sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio,
+         pow(sum(a - (a + b) * (a + c) / n) FILTER (n > 1), 2)
+           / nullif(sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))) FILTER (n > 1), 0) AS chi_square
+  FROM strata GROUP BY agent
+)
+SELECT *, coalesce(chi_square > 3.841, false) AS significant FROM sums
+"""
+
+OPENING_TIME_FEATURES = f"""
+WITH {_MERGED}, d AS (
+  SELECT m.id, d.* EXCLUDE (pr_id) FROM merged m JOIN pr_commit_details d ON d.pr_id = m.id
+  WHERE EXISTS (SELECT 1 FROM pr_commits c WHERE c.pr_id = d.pr_id AND c.sha = d.sha
+                AND c.committed_at AT TIME ZONE 'UTC' <= m.created_ts)
+), per_pr AS (
+  SELECT id, count(DISTINCT sha) AS commits, count(DISTINCT filename) AS changed_files,
+         {_NAN_SUM.format(c='changes')} AS total_changes,
+         max(CAST(list_has_any(regexp_split_to_array(lower(filename), '[/._-]'), ['test', 'tests', 'spec']) AS INTEGER))
+           AS touches_tests
+  FROM d GROUP BY id
+)
+SELECT m.id, m.agent, coalesce(m.accepted_pr, 0) AS accepted_pr, CAST(length(coalesce(title, '')) AS INTEGER) AS title_length,
+       CAST(length(coalesce(body, '')) AS INTEGER) AS body_length, CAST(hour(m.created_ts) AS INTEGER) AS created_hour,
+       coalesce(commits, 0) AS commits, coalesce(changed_files, 0) AS changed_files,
+       {_finite('coalesce(total_changes, 0.0)')} AS total_changes, coalesce(touches_tests, 0) AS touches_tests,
+       {', '.join(f"(SELECT count(*) FROM merged o WHERE o.{key} = m.{key} AND o.id <> m.id AND o.closed_ts < m.created_ts"
+                  f"{only}) AS {name}" for key, name, only in [
+                      ('user_id', 'author_closed', ''), ('user_id', 'author_accepted', ' AND o.accepted_pr = 1'),
+                      ('repo_id', 'repo_closed', ''), ('repo_id', 'repo_accepted', ' AND o.accepted_pr = 1')])}
+FROM merged m LEFT JOIN per_pr ON per_pr.id = m.id WHERE m.created_ts IS NOT NULL
+"""

@@ -55,6 +55,11 @@ CASES = {
     "class_weights": (model_jobs.class_weights, ref.CLASS_WEIGHTS),
     "review_comment_number_collisions": (jobs.review_comment_number_collisions,
                                          ref.REVIEW_COMMENT_NUMBER_COLLISIONS),
+    "change_request_response_by_agent": (jobs.change_request_response_by_agent, ref.CHANGE_REQUEST_RESPONSE_BY_AGENT),
+    "issue_attempts": (jobs.issue_attempts, ref.ISSUE_ATTEMPTS),
+    "rework_after_merge_by_agent": (jobs.rework_after_merge_by_agent, ref.REWORK_AFTER_MERGE_BY_AGENT),
+    "agent_effect_adjusted": (jobs.agent_effect_adjusted, ref.AGENT_EFFECT_ADJUSTED),
+    "opening_time_features": (jobs.opening_time_features, ref.OPENING_TIME_FEATURES),
 }
 
 
