@@ -7,7 +7,9 @@ stands for its run of windows, the segment. Three steps follow:
 1. Anchors whose next 64 bytes are unique need no more work, and segments that occur twice as a whole are repeated.
 2. For the others, the suffixes at the anchors are range-partitioned by their leading bytes, with splitters that Spark
    samples. Equal heads never straddle a boundary. In a partition, the windows are sorted eight bytes at a time, and
-   only windows that still tie are looked at again; those that tie to the end are repeated.
+   only windows that still tie are looked at again; those that tie to the end are repeated. A head that very many
+   different segments share would fill one task, so the windows of such segments are compared by 128-bit digests that
+   Spark counts.
 3. The runs of repeated windows return to their documents and cover what is to be removed.
 """
 
@@ -27,6 +29,8 @@ from mergelens.llm.rows import add_columns, whole_text
 from mergelens.session import fresh_path
 
 WINDOW, HEAD = 200, 64
+#: Anchors with the same head that one task sorts; the windows of more are counted by digest.
+CROWDED = 10_000
 ANCHOR = "key long, segment long, doc long, row int, at int, first int, last int"
 CONTEXT = "head binary, doc long, row int, at int, first int, bytes binary"
 KEYS = ["doc", "row"]
@@ -97,6 +101,20 @@ def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["head", "doc", "row", "at", "first", "bytes"])
 
 
+def digest_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The 128-bit digest of each window of the anchors asked for."""
+    for batch in batches:
+        for doc, row, text, asked in zip(*batch.columns, strict=True):
+            data = text.as_py().encode()
+            at = [w for anchor in asked.as_py() for w in range(anchor["first"], anchor["last"] + 1)]
+            digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(data[w:w + WINDOW]) for w in at), np.int64)
+            runs = np.array(at, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests[::2]), pa.array(digests[1::2]), pa.array([doc.as_py()] * len(at), pa.int64()),
+                 pa.array([row.as_py()] * len(at), pa.int32()), pa.array((runs << 32) + runs)],
+                names=["a", "b", "doc", "row", "run"])
+
+
 def tied(data: bytes, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Which windows equal another one of their group: a multikey sort on eight bytes at a time."""
     digits = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
@@ -161,7 +179,7 @@ def compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          keep: list[str] | None = None) -> DataFrame:
+                          keep: list[str] | None = None, crowded: int = CROWDED) -> DataFrame:
     """``docs`` with ``kept`` (the bytes left of each whole text), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A text is its UTF-8 bytes; a null text is empty. A byte is removed if a string of 200 bytes covers it that also
@@ -181,11 +199,23 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = spark.read.parquet(path)
 
     # of a segment with copies, one stands for all when others share its head
-    asked = repeated.where("fewest = 1 and copy = 1").groupBy(KEYS).agg(
-        F.collect_list(F.struct("at", "first", "last")).alias("asked"))
-    contexts = texts.dropDuplicates(KEYS).join(asked, KEYS).select("doc", "row", "text", "asked").mapInArrow(cut_contexts, CONTEXT)
+    single = repeated.where("fewest = 1 and copy = 1")
+
+    def with_texts(anchors_asked: DataFrame) -> DataFrame:
+        asked = anchors_asked.groupBy(KEYS).agg(F.collect_list(F.struct("at", "first", "last")).alias("asked"))
+        return texts.dropDuplicates(KEYS).join(asked, KEYS).select("doc", "row", "text", "asked")
+
+    contexts = with_texts(single.where(F.col("heads") <= crowded)).mapInArrow(cut_contexts, CONTEXT)
     sorted_heads = contexts.repartitionByRange("head").sortWithinPartitions("head")
     partly = sorted_heads.mapInArrow(compare_sorted, "doc long, row int, run long")
+    many = single.where(F.col("heads") > crowded)
+    if not many.isEmpty():
+        digests_path = fresh_path(spark, "window-digests")
+        with_texts(many).mapInArrow(digest_windows, "a long, b long, doc long, row int, run long").write.parquet(
+            digests_path)
+        digests = spark.read.parquet(digests_path)
+        found_twice = digests.groupBy("a", "b").count().where("count > 1")
+        partly = partly.union(digests.join(found_twice, ["a", "b"], "left_semi").select(*KEYS, "run"))
     wholly = repeated.where("copies > 1").select(*KEYS, packed(F.col("first"), F.col("last")).alias("run"))
     runs = wholly.union(partly).groupBy(KEYS).agg(F.collect_list("run").alias("__runs"))
 

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from mergelens.llm import repeated_strings
 
 
@@ -18,7 +20,8 @@ def plain(texts):
     return out
 
 
-def test_equals_comparing_all_strings(spark):
+@pytest.mark.parametrize("crowded", [2, repeated_strings.CROWDED])
+def test_equals_comparing_all_strings(spark, crowded):
     rng = random.Random(3)
 
     def noise(size):
@@ -37,7 +40,7 @@ def test_equals_comparing_all_strings(spark):
     docs = spark.createDataFrame([(i, t, "old", n) for n, (i, t) in enumerate(zip(ids, texts))] +
                                  [(10, texts[10], "old", 999)], "doc_id long, text string, kept string, n int")
     got = {r.n: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans)
-           for r in repeated_strings.drop_repeated_strings(docs).collect()}
+           for r in repeated_strings.drop_repeated_strings(docs, crowded=crowded).collect()}
     want = plain([*texts, texts[10]])
     assert got == dict(zip([*range(len(texts)), 999], want))
 
