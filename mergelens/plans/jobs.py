@@ -17,6 +17,7 @@ from mergelens.functions.columns import days_between, parse_instant, pr_number_f
 from mergelens.operators import joins, opening, outcomes, quality, reports, rollups
 from mergelens.operators.features import (
     acceptance_label as label_expr,
+    agent_categories,
     agent_one_hot as one_hot,
     build_pr_features as build_features,
     enrich_pr_features as enrich_features,
@@ -209,9 +210,15 @@ def enrich_pr_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_features(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The ``n`` feature rows with the smallest PR id (a top-k, planned as
-    ``TakeOrderedAndProject``: each task keeps only ``n`` rows)."""
-    return pr_features(spark, root).orderBy("id").limit(n)
+    """The ``n`` feature rows with the smallest PR id. The PRs are picked
+    first, so only their own child rows are counted."""
+    t = _tables(spark, root, FEATURE_TABLES)
+    picked = t["pr"].select("id", "number").orderBy("id").limit(n).collect()
+    ids, numbers = [r["id"] for r in picked], [r["number"] for r in picked]
+    few = {key: df.where(F.col("pr_id").isin(ids)) for key, df in t.items() if "pr_id" in df.columns}
+    few["pr_review_comments_v2"] = t["pr_review_comments_v2"].where(pr_number_from_url("pull_request_url").isin(numbers))
+    few["pr"] = t["pr"].where(F.col("id").isin(ids))
+    return build_features(few, categories=agent_categories(t["pr"])).orderBy("id").limit(n)
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
