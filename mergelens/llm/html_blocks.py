@@ -10,6 +10,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(["head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg"])
+#: All that a head holds; anything else ends a head whose end tag is left out.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: A paragraph ends where one of these begins.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                            "main nav ol p pre section table ul".split())
@@ -39,7 +41,18 @@ class BlockParser(HTMLParser):
             self.blocks.append(Block(text, around, min(1.0, self.linked / len(text))))
         self.text, self.linked = [], 0
 
+    def end_head(self) -> None:
+        """End a head that is the innermost open element."""
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "head" and any(t != "html" for t, _ in self.open):
+            return  # a page has one head, before its body
+        if tag == "body" and all(t != "template" for t, _ in self.open):
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.flush()
             if tag in ENDS_PARAGRAPH and any(t == "p" for t, _ in self.open):
@@ -65,6 +78,8 @@ class BlockParser(HTMLParser):
                 self.unseen -= closed in UNSEEN
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.unseen:
             self.text.append(data)
             self.linked += len(data.strip()) if self.links else 0

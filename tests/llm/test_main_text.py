@@ -17,6 +17,15 @@ def test_blocks_of_broken_markup():
     assert html_blocks.leaf_blocks("") == [] and html_blocks.leaf_blocks("<p></div>") == []
 
 
+def test_optional_tags_left_out():
+    for html in ("<html><head><title>T</title><body><p>One<p>Two</body></html>", "<head><meta name=a><p>One<p>Two",
+                 "<title>T</title><p>One<p>Two", "<html><head><title>T</title>One<p>Two</html>",
+                 "<head><noscript><img src=a></noscript><style>b{}</style><script>c</script><h1>One</h1>Two",
+                 "<head><template><div>T</div></template><title>T</title></head><body><head><p>One</p>Two",
+                 "<head><title>T</title><a href=b>One</a><p>Two"):
+        assert [b.text for b in html_blocks.leaf_blocks(html)] == ["One", "Two"], html
+
+
 def test_held_out_pages(spark):
     field = main_text.train_field(spark.createDataFrame([(PAGE,)], "html string"))
     rng, right, total = random.Random(99), 0, 0
