@@ -21,8 +21,10 @@ from mergelens.llm.rows import add_columns, whole_text
 #: Kinds in the order that breaks ties between spans with the same start.
 KINDS = ["email", "ip", "card", "phone", "login_url", "account"]
 PATTERN_KINDS = KINDS[:4]
-#: Words that announce an identifier; the value must follow after a colon or an equals sign.
-CUES = ["token", "password", "passwd", "secret", "api_key", "apikey", "api key", "iban", "account", "passport", "ssn"]
+#: Words that announce a value, and what kind of value follows.
+CUES = {"token": "token", "secret": "token", "api_key": "token", "apikey": "token", "api key": "token",
+        "password": "password", "passwd": "password", "iban": "number", "account": "number", "passport": "number",
+        "ssn": "number"}
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType())]))
 
@@ -33,7 +35,25 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-VALUE = re.compile(r"""["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9_-]{8,128})""")
+#: A colon or an equals sign between a cue and its value.
+GIVEN = r"""["']?\s{0,3}[:=]\s{0,3}"""
+ANNOUNCED = re.compile(GIVEN)
+#: Numbers may be called so; then, or before an IBAN with right check digits, the colon may be missing.
+NUMBERED = re.compile(rf"(?i:(\s{{0,3}}(?:number\b|num\b|no\b|nr\b|#)\.?))?({GIVEN}|\s{{0,3}})")
+BEARER = re.compile(r"(?i:bearer|basic) +")
+TOKEN = re.compile(r"[A-Za-z0-9_.~+/=:%@$!*-]+")
+WORD = re.compile(r"\S+")
+#: A sort code with its account number, digits in groups, or one word.
+NUMBER = re.compile(r"[0-9]{2}-[0-9]{2}-[0-9]{2} [0-9]{6,8}(?![A-Za-z0-9])|"
+                    r"[0-9]{2,6}(?: [0-9]{2,}(?:-[0-9]+)?(?![A-Za-z0-9]))+|[A-Za-z0-9]+(?:[./_-]+[A-Za-z0-9]+)*")
+#: Length of an IBAN by country.
+IBAN_SIZES = {country: int(size) for size, countries in (part.split(":") for part in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST "
+    "26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,KW,YE "
+    "31:MT,SC 32:LC 33:RU").split()) for country in countries.split(",")}
+IBANS = {size: re.compile(rf"[A-Za-z]{{2}}[0-9]{{2}}(?:[ -]?[A-Za-z0-9]){{{size - 4}}}(?![A-Za-z0-9])")
+         for size in set(IBAN_SIZES.values())}
 NOT_DIGIT = re.compile(r"[^0-9]")
 
 
@@ -42,13 +62,56 @@ def passes_luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def has_check_digits(iban: str) -> bool:
+    """Whether the check digits of an IBAN are right."""
+    plain = iban.replace(" ", "").replace("-", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def number_after(text: str, at: int) -> tuple[int, int, bool]:
+    """Start and end of the number that a cue ending at ``at`` announces, and whether it is one."""
+    said = NUMBERED.match(text, at)
+    start = said.end()
+    start += text[start:start + 1] in ("'", '"')
+    sure = bool(said[1] or said[2].strip())
+    size = IBAN_SIZES.get(text[start:start + 2].upper())
+    if size and (m := IBANS[size].match(text, start)) and (sure or has_check_digits(m[0])):
+        return start, m.end(), True
+    m = NUMBER.match(text, start) if sure else None
+    return (start, m.end(), m.end() - start >= 6 and bool(DIGITS.search(m[0]))) if m else (start, start, False)
+
+
+def secret_after(text: str, at: int, kind: str) -> tuple[int, int, bool]:
+    """Start and end of the token or password that a cue ending at ``at`` announces, and whether it is one."""
+    said = ANNOUNCED.match(text, at)
+    if not said:
+        return at, at, False
+    start = said.end()
+    quote = text[start:start + 1]
+    if quote in ("'", '"'):
+        start += 1
+        if kind == "password":
+            line = text.find("\n", start)
+            end = text.find(quote, start, line if line >= 0 else len(text))
+            if end >= 0:
+                return start, end, end - start >= 6 and bool(DIGITS.search(text, start, end))
+    if kind == "token" and (m := BEARER.match(text, start)):
+        start = m.end()
+    m = (TOKEN if kind == "token" else WORD).match(text, start)
+    if not m:
+        return start, start, False
+    # marks that end the sentence or the brackets around don't belong to the value
+    value = m[0].rstrip(".:!*" if kind == "token" else ".,;:)]}>\"'")
+    return start, start + len(value), len(value) >= (8 if kind == "token" else 6) and bool(DIGITS.search(value))
+
+
 def anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for mark in ["@", "+", "://", *"0123456789"]:
         automaton.add_word(mark, (mark if not mark.isdigit() else "0", len(mark)))
     for cue in CUES:
         for form in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(form, ("cue", len(form)))
+            automaton.add_word(form, (CUES[cue], len(form)))
     automaton.make_automaton()
     return automaton
 
@@ -57,6 +120,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
     """(start, kind's place in KINDS, end) of every span, in order; per kind the spans don't overlap."""
     found = []
     email_end = run_end = ip_end = card_end = login_end = account_end = 0
+    passed = dict.fromkeys(CUES.values(), 0)  # up to where values of a kind have been read
     for last, (mark, length) in automaton.iter(text):
         at = last + 1 - length
         if mark == "0":
@@ -89,9 +153,13 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
                     start -= 1
                 login_end = m.end()
                 found.append((start, 4, login_end))
-        elif at >= account_end and (m := VALUE.match(text, last + 1)) and DIGITS.search(m[1]):
-            account_end = m.end(1)
-            found.append((m.start(1), 5, account_end))
+        elif at >= account_end and last + 2 >= passed[mark]:
+            start, end, valid = (number_after(text, last + 1) if mark == "number" else
+                                 secret_after(text, last + 1, mark))
+            passed[mark] = end
+            if valid:
+                account_end = end
+                found.append((start, 5, end))
     return sorted(found)
 
 

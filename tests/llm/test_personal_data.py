@@ -40,6 +40,26 @@ def test_announced_identifiers_and_logins():
                      ("email", "pw@host.example")]
 
 
+def test_announced_values_are_marked_to_their_end():
+    jwt = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0In0.c2lnbmF0dXJl-X_9"
+    cases = [
+        ("IBAN: ", "DE89 3704 0044 0532 0130 00", " BIC X"), ("iban ", "GB82WEST12345698765432", "."),
+        ("IBAN = ", "NO93 8601 1117 947", " 2024"), ("account number: ", "12345678", " 2024-01-05"),
+        ("Account no. ", "1234 5678 9012", ", thanks"), ("account: ", "12-34-56 12345678", ""),
+        ("account: ", "DE89370400440532013000", " or"), ("SSN: ", "123-45-6789", " 1980-01-01"),
+        ("passport No.: ", "C01X00T47", ")"), ("password: ", "P@ssw0rd2024", ", then"), ("password=", "Hunter2!", ""),
+        ('password = "', "my 2 words, really", '" x'), ("token: ", jwt, ". Next"), ("token=", "a1" * 500, "&x=1"),
+        ("secret: Bearer ", jwt, "\n"), ("api_key = '", "ab+cd/12345==", "'"),
+        ("token=token: ", "ab12cd34", "")]
+    for before, value, after in cases:
+        text = before + value + after
+        spans = [(s, e) for s, k, e in personal_data.find_spans(text, AUTOMATON) if k == 5]
+        assert spans == [(len(before), len(before) + len(value))], text
+    for text in ("an account of 12345678 people", "password: required", "IBAN DE88 3704 0044 0532 0130 00", "token:",
+                 "account no more than 2 days", "the account: closed"):
+        assert not [s for s in personal_data.find_spans(text, AUTOMATON) if s[1] == 5], text
+
+
 def test_digests(spark):
     docs = spark.createDataFrame([(1, "é a@b.cd 10.0.0.1", "x"), (None, None, "y"), (1, "", "x")],
                                  "doc_id long, text string, spans string")
