@@ -23,8 +23,6 @@ ORDER, BITS = 4, 6
 MARKS = ".,!?'\"-#*$%&|<>"
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS_COUNTED = "#*$%&|<>"
-#: Bands are kept for this many hashed language names.
-LANGUAGES = 4096
 #: A document is rejected this many robust standard deviations from its language's median, below or above.
 LOWER, UPPER = 8.0, 8.0
 #: Smallest standard deviation assumed, in bits per symbol.
@@ -157,28 +155,31 @@ def judge(docs: DataFrame, text_col: str = "text", language_col: str = "lang",
     sent = spark.sparkContext.broadcast(Model(counted["run"].to_numpy(), counted["count"].to_numpy()))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     fields = [*(T.StructField(n, T.LongType()) for n in names), T.StructField("bits", T.DoubleType()),
-              T.StructField("__language", T.IntegerType())]
+              T.StructField("__language", T.StringType())]
 
     def make():
-        def compute(texts: list[str], languages: list[int]) -> list[pa.Array]:
+        def compute(texts: list[str], languages: list[str | None]) -> list[pa.Array]:
             columns = zip(*(measure(t, sent.value) for t in texts), strict=True) if texts else [[]] * 6
             return [*(pa.array(c, pa.float64() if i == 5 else pa.int64()) for i, c in enumerate(columns)),
-                    pa.array(languages, pa.int32())]
+                    pa.array(languages, pa.string())]
         return compute
 
-    language = F.pmod(F.xxhash64(F.col(f"`{language_col}`").cast("string")), F.lit(LANGUAGES)).cast("int")
+    language = F.col(f"`{language_col}`").cast("string")
     path = fresh_path(spark, "quality")
     add_columns(docs, [whole_text(text_col), language], fields, make, keep).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     ).write.parquet(path)
     measured = spark.read.parquet(path)
-    bands = measured.where("not base_failed").groupBy("__language").agg(
-        F.percentile_approx("bits", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000).alias("__quartiles"))
+    bands_path = fresh_path(spark, "quality-bands")  # once written, their size tells Spark how to join them
+    measured.where("not base_failed").groupBy(F.col("__language").alias("__of")).agg(
+        F.percentile_approx("bits", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10_000).alias("__quartiles")
+    ).write.parquet(bands_path)
+    bands = spark.read.parquet(bands_path)
     # half the distance between the quartiles is 0.6745 standard deviations
     spread = F.greatest((F.col("__quartiles")[2] - F.col("__quartiles")[0]) / 1.349, F.lit(LEAST_SPREAD))
     off = (F.col("bits") - F.col("__quartiles")[1]) / spread
-    return measured.join(F.broadcast(bands), "__language", "left").withColumn(
-        "kept", ~F.col("base_failed") & off.between(-LOWER, UPPER)).drop("__language", "__quartiles")
+    return measured.join(bands, F.col("__language").eqNullSafe(F.col("__of")), "left").withColumn(
+        "kept", ~F.col("base_failed") & off.between(-LOWER, UPPER)).drop("__language", "__of", "__quartiles")
 
 
 def drop_low_quality(docs: DataFrame, text_col: str = "text", language_col: str = "lang") -> DataFrame:

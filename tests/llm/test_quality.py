@@ -43,6 +43,14 @@ def test_counts_and_verdicts(spark):
     assert quality.document_quality(docs.limit(0)).collect() == []
 
 
+def test_each_language_has_its_own_band(spark):
+    rng = np.random.default_rng(5)
+    rare = [" ".join("".join(rng.choice(list("bcdfghjklmnpqrstvwxz"), 6)) for _ in range(120)) for _ in range(5)]
+    rows = [(sentences(i, 120), "bg") for i in range(60)] + [(t, "hy") for t in rare]  # made-up words
+    kept = quality.judge(spark.createDataFrame(rows, "text string, lang string")).groupBy("lang", "kept").count()
+    assert sorted(map(tuple, kept.collect())) == [("bg", True, 60), ("hy", True, 5)]
+
+
 def test_probabilities_of_a_context_sum_to_one():
     codes, counts = np.unique(quality.runs(sentences(1, 3000)), return_counts=True)
     model = quality.Model(codes, counts)
