@@ -19,12 +19,13 @@ def whole_text(name: str) -> Column:
 
 
 def add_columns(df: DataFrame, inputs: list[Column], fields: list[T.StructField],
-                make: Callable[[], Callable[..., list[pa.Array]]], keep: list[str] | None = None) -> DataFrame:
+                make: Callable[[], Callable[..., list[pa.Array]]], keep: list[str] | None = None,
+                rows: int = ROWS) -> DataFrame:
     """``df`` with the columns that ``make()`` computes from ``inputs``.
 
     ``make`` runs once per task and returns a function from one list of values per input to one Arrow array per
     field. ``keep`` names the columns of ``df`` to return (default: all); a column with the name of a new one is
-    replaced.
+    replaced. At most ``rows`` rows are computed at once.
     """
     new = {f.name.lower() for f in fields}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
@@ -34,8 +35,8 @@ def add_columns(df: DataFrame, inputs: list[Column], fields: list[T.StructField]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
                 made = compute(*(c.to_pylist() for c in part.columns[len(kept):]))
                 yield pa.RecordBatch.from_arrays(part.columns[:len(kept)] + made, names=schema.names)
 

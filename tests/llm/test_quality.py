@@ -51,6 +51,19 @@ def test_each_language_has_its_own_band(spark):
     assert sorted(map(tuple, kept.collect())) == [("bg", True, 60), ("hy", True, 5)]
 
 
+def test_words_of_several_documents_are_all_known(spark, scratch):
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("abcdefgh"), 9)) for _ in range(5000)]
+    rows = [(" ".join(words[i:i + 200]),) for i in range(0, 5000, 100)] + [("once",), (None,), ("",)]
+    quality.write_words(spark.createDataFrame(rows, "text string"), "text", f"{scratch}/words")
+    asked = np.unique(quality.word_hashes([w.encode() for w in [*words, "once", "never"]]))
+    counts = dict(zip(asked.tolist(), quality.look_up(f"{scratch}/words", asked).tolist(), strict=True))
+    want = Counter(w for text, in rows for w in (text or "").split())
+    for word in [*words, "once", "never"]:
+        count = counts[int(quality.word_hashes([word.encode()])[0])]
+        assert count == (want[word] if want[word] > 1 else 0)
+
+
 def test_probabilities_of_a_context_sum_to_one():
     codes, counts = np.unique(quality.runs(sentences(1, 3000)), return_counts=True)
     model = quality.Model(codes, counts)
