@@ -28,7 +28,7 @@ MARKS = ".,!?'\"-#*$%&|<>"
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS_COUNTED = "#*$%&|<>"
 #: A document is rejected this many robust standard deviations from its language's median, below or above.
-LOWER, UPPER = 8.0, 8.0
+LOWER, UPPER = 4.0, 5.0
 #: Smallest standard deviation assumed, in bits per word.
 LEAST_SPREAD = 0.2
 #: Weight of the spelling against the counts, as a share of all counted words.

@@ -51,6 +51,17 @@ def test_each_language_has_its_own_band(spark):
     assert sorted(map(tuple, kept.collect())) == [("bg", True, 60), ("hy", True, 5)]
 
 
+def test_limits_of_the_bands(spark):
+    rng = np.random.default_rng(8)
+    texts = [sentences(i, 120) for i in range(60)]
+    for strange in range(1, 13):  # made-up words that no other text has
+        texts.append(" ".join([sentences(strange, 120), *("".join(rng.choice(list("qxzjkv"), 5)) for _ in range(strange))]))
+    got = quality.judge(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")).collect()
+    off = [(r.bits - np.median([r.bits for r in got])) / quality.LEAST_SPREAD for r in got]
+    assert any(5.2 < x < 7.8 for x in off)
+    assert all(r.kept == (x < 5) for r, x in zip(got, off, strict=True) if abs(x - 5) > 0.2)
+
+
 def test_words_of_several_documents_are_all_known(spark, scratch):
     rng = np.random.default_rng(6)
     words = ["".join(rng.choice(list("abcdefgh"), 9)) for _ in range(5000)]
