@@ -213,12 +213,16 @@ def preview_features(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The ``n`` feature rows with the smallest PR id. The PRs are picked
     first, so only their own child rows are counted."""
     t = _tables(spark, root, FEATURE_TABLES)
-    picked = t["pr"].select("id", "number").orderBy("id").limit(n).collect()
+    picked = t["pr"].select("id", "number").orderBy(F.col("id").asc_nulls_last()).limit(n).collect()
     ids, numbers = [r["id"] for r in picked], [r["number"] for r in picked]
     few = {key: df.where(F.col("pr_id").isin(ids)) for key, df in t.items() if "pr_id" in df.columns}
-    few["pr_review_comments_v2"] = t["pr_review_comments_v2"].where(pr_number_from_url("pull_request_url").isin(numbers))
-    few["pr"] = t["pr"].where(F.col("id").isin(ids))
-    return build_features(few, categories=agent_categories(t["pr"])).orderBy("id").limit(n)
+    few["pr_review_comments_v2"] = t["pr_review_comments_v2"]
+    few["pr"] = t["pr"]
+    if None not in ids:
+        few["pr_review_comments_v2"] = few["pr_review_comments_v2"].where(
+            pr_number_from_url("pull_request_url").isin(numbers))
+        few["pr"] = few["pr"].where(F.col("id").isin(ids))
+    return build_features(few, categories=agent_categories(t["pr"])).orderBy(F.col("id").asc_nulls_last()).limit(n)
 
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
