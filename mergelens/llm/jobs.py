@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mergelens.llm import (byte_pairs, decontamination, main_text, personal_data, quality, repeated_lines,
-                            repeated_strings, simhash, token_counts)
+from mergelens.llm import (byte_pairs, centroids, decontamination, main_text, personal_data, quality, repeated_lines,
+                            repeated_strings, simhash, similar_sets, token_counts)
 
 
 def vocabulary(name: str) -> str:
@@ -64,3 +64,13 @@ def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
 def drop_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur elsewhere."""
     return repeated_strings.string_digests(table(spark, root, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding, with its distance and a digest of its centroid."""
+    return centroids.cluster_digests(table(spark, root, "embeddings"))
+
+
+def group_similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents share most of their runs of five words, directly or through others."""
+    return similar_sets.similar_sets(table(spark, root, "documents"))
