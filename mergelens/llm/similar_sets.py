@@ -165,7 +165,9 @@ def shared_subsets(docs: DataFrame, sizes: DataFrame, size: int, least: int) ->
     ``sizes``: (id, n, sets) of the documents to compare. A document of several sets leaves out none.
     """
     keys = all_keys(docs, size, least)
-    found = keys.join(keys.groupBy("key").count().where("count > 1"), "key").join(sizes, "id")
+    # each key comes once, so a hash table of them has no hot part and spares sorting the subsets
+    several = keys.groupBy("key").count().where("count > 1").hint("shuffle_hash")
+    found = keys.join(several, "key").join(sizes, "id")
     limits = docs.sparkSession.createDataFrame(
         [(band, top, narrow + 2 * wide) for band, top in enumerate(EDGES.tolist()[:45])
          for narrow, wide in [allocate(top, least)]], "band int, top long, capacity int")

@@ -280,21 +280,3 @@ def approx_attribution_quantiles(attr: DataFrame) -> DataFrame:
     return (attr.groupBy("feature").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
             .select("feature", "rows", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
                     F.col("_q")[2].alias("p90")))
-
-
-def instance_attribution(rows: DataFrame, nodes: DataFrame, features, ids: DataFrame,
-                         id_col: str = ID) -> DataFrame:
-    """Attributions for the chosen ids only (a semi join, so any number of
-    ids works and unknown ids give nothing)."""
-    chosen = rows.join(ids.select(id_col).distinct(), id_col, "left_semi")
-    return shapley_attributions(chosen, nodes, features, id_col)
-
-
-def explain_examples(test: DataFrame, examples: DataFrame, nodes: DataFrame, features,
-                     label: str = LABEL, id_col: str = ID) -> DataFrame:
-    """Attributions of example rows, with their label."""
-    chosen = test.join(examples.select(id_col, label), [id_col, label], "left_semi")
-    attr = shapley_attributions(chosen, nodes, features, id_col)
-    labels = chosen.select(id_col, label).distinct()
-    return attr.join(labels, id_col).select(id_col, label, "feature", "value", "phi", "base_value",
-                                            "prediction")

@@ -98,11 +98,6 @@ def author_experience_acceptance(pr: DataFrame, author: DataFrame) -> DataFrame:
             .withColumn("acceptance_rate", _rate("accepted", "rows")))
 
 
-def long_features(matrix: DataFrame, features, label: str = "accepted_pr") -> DataFrame:
-    """Model rows unpivoted to (label, feature, value)."""
-    return matrix.unpivot([label], list(features), "feature", "value")
-
-
 def feature_means_by_label(matrix: DataFrame, features, label: str = "accepted_pr") -> DataFrame:
     """Per (feature, label): rows and the mean of the feature."""
     means = matrix.groupBy(label).agg(F.count(F.lit(1)).alias("rows"), *[F.avg(f).alias(f) for f in features])

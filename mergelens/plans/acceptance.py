@@ -14,7 +14,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mergelens.operators import attribution, metrics, model as forest, permutation, scoring
@@ -23,6 +23,7 @@ from mergelens.operators.dataset import (
     LABEL,
     explanation_sample,
     feature_columns,
+    first_per_class,
     model_matrix,
     stratified_split,
     with_class_weights,
@@ -81,6 +82,10 @@ class TrainedModel:
     def attributions(self, spark: SparkSession, rows: DataFrame) -> DataFrame:
         return attribution.shapley_attributions(rows, None, self.features, paths=self.leaf_paths(spark))
 
+    def explain(self, spark: SparkSession, ids: DataFrame) -> DataFrame:
+        """Attributions of the model rows with the ids in ``ids``; unknown ids give nothing."""
+        return self.attributions(spark, self.matrix.join(ids.select(ID).distinct(), ID, "left_semi"))
+
     def scorer(self, spark: SparkSession):
         """Vectorised scoring from the node table (equal to MLlib's)."""
         return scoring.node_scorer(spark, self.nodes(spark), self.features)
@@ -156,6 +161,22 @@ def load_or_train(spark: SparkSession, root: str, model_dir: str,
     return train(spark, root, model_dir, params), True
 
 
+def explain_examples(spark: SparkSession, trained: TrainedModel) -> DataFrame:
+    """Attributions and label of one test row per class.
+
+    An author listed twice gives a PR several rows; the smallest of them is explained. The examples are written to the
+    shared folder first, so that the explanation doesn't start from the plan that picked them.
+    """
+    test = trained.test_rows()
+    path = fresh_path(spark, "examples")
+    test.join(first_per_class(test, SEED), [ID, LABEL], "left_semi").write.parquet(path)
+    smallest = Window.partitionBy(ID).orderBy(LABEL, *trained.features)
+    chosen = spark.read.parquet(path).withColumn("place", F.row_number().over(smallest)).where("place = 1")
+    labels = spark.read.parquet(path).select(ID, LABEL).distinct()
+    return trained.attributions(spark, chosen).join(labels, ID).select(
+        ID, LABEL, "feature", "value", "phi", "base_value", "prediction")
+
+
 def load_saved(spark: SparkSession, model_dir: str) -> TrainedModel:
     attempt = artifacts.latest_committed(spark, model_dir)
     if attempt is None:

@@ -189,22 +189,12 @@ def explain_agent_effect(spark: SparkSession, root: str) -> DataFrame:
 def instance_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Attributions for every test row, chosen by id."""
     trained = shared_model(spark, root)
-    test = trained.test_rows()
-    chosen = trained.matrix.join(test.select("id").distinct(), "id", "left_semi")
-    return trained.attributions(spark, chosen)
+    return trained.explain(spark, trained.test_rows())
 
 
 def explain_example_prs(spark: SparkSession, root: str) -> DataFrame:
-    trained = shared_model(spark, root)
-    test = trained.test_rows()
-    examples = dataset.first_per_class(test, acceptance.SEED)
-    # an author listed twice gives a PR several rows: explain one of them
-    rows = test.join(examples, ["id", "accepted_pr"], "left_semi")
-    chosen = rows.groupBy("id", "accepted_pr").agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
-    attr = trained.attributions(spark, chosen)
-    labels = chosen.select("id", "accepted_pr").distinct()
-    return attr.join(labels, "id").select("id", "accepted_pr", "feature", "value", "phi", "base_value",
-                                          "prediction")
+    """Attributions of one accepted and one rejected test PR."""
+    return acceptance.explain_examples(spark, shared_model(spark, root))
 
 
 def approx_attribution_quantiles(spark: SparkSession, root: str) -> DataFrame:

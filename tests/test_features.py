@@ -107,9 +107,10 @@ def test_review_comments_by_repository_are_at_most_number_only(spark):
 
 def test_preview_puts_null_ids_last(spark, data_root, monkeypatch):
     from mergelens.plans import jobs
-    tables = jobs._tables(spark, data_root, jobs.FEATURE_TABLES)
+    root = f"{data_root}/sf0.001"
+    tables = jobs._tables(spark, root, jobs.FEATURE_TABLES)
     want = [r["id"] for r in tables["pr"].select("id").orderBy("id").limit(5).collect()]
     unnamed = tables["pr"].limit(3).withColumn("id", F.lit(None).cast("long"))
     tables["pr"] = tables["pr"].unionByName(unnamed)
     monkeypatch.setattr(jobs, "_tables", lambda *_: tables)
-    assert [r["id"] for r in jobs.preview_features(spark, data_root).collect()] == want
+    assert [r["id"] for r in jobs.preview_features(spark, root).collect()] == want

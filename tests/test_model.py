@@ -54,6 +54,32 @@ def test_shapley_adds_up_to_mllib_probability(spark, trained):
         assert math.isclose(r["p"], probs[r["id"]], abs_tol=1e-9)
 
 
+def test_one_example_of_each_class_is_explained(spark, trained):
+    tm, _, _ = trained
+    rows = acceptance.explain_examples(spark, tm).collect()
+    predicted = {(r["id"], r["accepted_pr"]): r["probability"] for r in tm.predict(spark, tm.test_rows()).collect()}
+    by_pr = {}
+    for r in rows:
+        by_pr.setdefault((r["id"], r["accepted_pr"]), []).append(r)
+    assert sorted(label for _, label in by_pr) == [0, 1]
+    for key, own in by_pr.items():
+        assert sorted(r["feature"] for r in own) == sorted(tm.features)
+        assert math.isclose(own[0]["base_value"] + sum(r["phi"] for r in own), predicted[key], abs_tol=1e-9)
+
+
+def test_chosen_prs_are_explained_and_unknown_ids_give_nothing(spark, trained):
+    tm, _, _ = trained
+    known = [r["id"] for r in tm.matrix.select("id").distinct().orderBy("id").limit(3).collect()]
+    ids = spark.createDataFrame([(i,) for i in [*known, known[0], -5]], "id long")
+    rows = tm.explain(spark, ids).collect()
+    predicted = {r["id"]: r["probability"] for r in tm.predict(spark, tm.matrix).collect()}
+    assert {r["id"] for r in rows} == set(known)
+    for i in known:
+        own = [r for r in rows if r["id"] == i]
+        copies = len(own) // len(tm.features)
+        assert math.isclose(own[0]["base_value"] + sum(r["phi"] for r in own) / copies, predicted[i], abs_tol=1e-9)
+
+
 def test_importances(spark, trained):
     tm, _, _ = trained
     imp = forest.impurity_importance(tm.model, tm.features, spark).collect()
