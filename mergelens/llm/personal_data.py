@@ -23,7 +23,7 @@ KINDS = ["email", "ip", "card", "phone", "login_url", "account"]
 PATTERN_KINDS = KINDS[:4]
 #: Words that announce a value, and what kind of value follows.
 CUES = {"token": "token", "secret": "token", "api_key": "token", "apikey": "token", "api key": "token",
-        "password": "password", "passwd": "password", "iban": "number", "account": "number", "passport": "number",
+        "api-key": "token", "password": "password", "passwd": "password", "iban": "number", "account": "number", "passport": "number",
         "ssn": "number"}
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType())]))
@@ -38,8 +38,10 @@ LOGIN = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
 #: A colon or an equals sign between a cue and its value.
 GIVEN = r"""["']?\s{0,3}[:=]\s{0,3}"""
 ANNOUNCED = re.compile(GIVEN)
+#: What may follow a cue inside an identifier, as in secret_access_key or tokenValue.
+IDENTIFIER = re.compile(r"(?:[_-][A-Za-z0-9]+|[A-Z][a-z0-9]+)*")
 #: Numbers may be called so; then, or before an IBAN with right check digits, the colon may be missing.
-NUMBERED = re.compile(rf"(?i:(\s{{0,3}}(?:number\b|num\b|no\b|nr\b|#)\.?))?({GIVEN}|\s{{0,3}})")
+NUMBERED = re.compile(rf"(?i:([\s_-]{{0,3}}(?:number\b|num\b|no\b|nr\b|#)\.?))?({GIVEN}|\s{{0,3}})")
 BEARER = re.compile(r"(?i:bearer|basic) +")
 TOKEN = re.compile(r"[A-Za-z0-9_.~+/=:%@$!*-]+")
 WORD = re.compile(r"\S+")
@@ -83,6 +85,7 @@ def number_after(text: str, at: int) -> tuple[int, int, bool]:
 
 def secret_after(text: str, at: int, kind: str) -> tuple[int, int, bool]:
     """Start and end of the token or password that a cue ending at ``at`` announces, and whether it is one."""
+    at = IDENTIFIER.match(text, at).end()
     said = ANNOUNCED.match(text, at)
     if not said:
         return at, at, False
@@ -109,19 +112,24 @@ def anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for mark in ["@", "+", "://", *"0123456789"]:
         automaton.add_word(mark, (mark if not mark.isdigit() else "0", len(mark)))
-    for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(form, (CUES[cue], len(form)))
+    for cue, kind in CUES.items():
+        automaton.add_word(cue, (kind, len(cue)))
     automaton.make_automaton()
     return automaton
 
 
+def small_letters(text: str) -> str:
+    """``text`` in lower case, with every character at its place."""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else "".join(c.lower() if c.isascii() else c for c in text)
+
+
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(start, kind's place in KINDS, end) of every span, in order; per kind the spans don't overlap."""
     found = []
     email_end = run_end = ip_end = card_end = login_end = account_end = 0
     passed = dict.fromkeys(CUES.values(), 0)  # up to where values of a kind have been read
-    for last, (mark, length) in automaton.iter(text):
+    for last, (mark, length) in automaton.iter(small_letters(text)):
         at = last + 1 - length
         if mark == "0":
             if at < run_end:
@@ -129,7 +137,8 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
             run_end = DIGITS.match(text, at).end()
             if at >= ip_end and (m := IP.match(text, at)):
                 ip_end = m.end()
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+                parts = [part.lstrip("0") for part in m[0].split(".")]
+                if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
                     found.append((at, 1, ip_end))
             if at >= card_end and (m := CARD.match(text, at)):
                 card_end = m.end()

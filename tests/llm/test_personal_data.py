@@ -50,7 +50,9 @@ def test_announced_values_are_marked_to_their_end():
         ("passport No.: ", "C01X00T47", ")"), ("password: ", "P@ssw0rd2024", ", then"), ("password=", "Hunter2!", ""),
         ('password = "', "my 2 words, really", '" x'), ("token: ", jwt, ". Next"), ("token=", "a1" * 500, "&x=1"),
         ("secret: Bearer ", jwt, "\n"), ("api_key = '", "ab+cd/12345==", "'"),
-        ("token=token: ", "ab12cd34", "")]
+        ("token=token: ", "ab12cd34", ""), ("API key: ", "ab12cd34ef", ""), ("API Key: ", "ab12cd34ef", ""),
+        ("apiKey: ", "ab12cd34ef", ""), ("İ api-key: ", "ab12cd34ef", ""), ("aws_secret_access_key = ", "ab12/cd34+ef", ""),
+        ("accessTokenValue=", "ab12cd34ef", ""), ("account_number: ", "12345678", "")]
     for before, value, after in cases:
         text = before + value + after
         spans = [(s, e) for s, k, e in personal_data.find_spans(text, AUTOMATON) if k == 5]
@@ -60,6 +62,12 @@ def test_announced_values_are_marked_to_their_end():
         assert not [s for s in personal_data.find_spans(text, AUTOMATON) if s[1] == 5], text
 
 
+def test_very_long_runs_are_read_once():
+    zeros = "0" * 5000
+    text = f"{zeros}1.{zeros}.{zeros}255.7 {zeros}.1.1.256 " + "9" * 200_000 + " " + "token_" * 50_000
+    assert personal_data.find_spans(text, AUTOMATON) == [(0, 1, text.index(" "))]
+
+
 def test_digests(spark):
     docs = spark.createDataFrame([(1, "é a@b.cd 10.0.0.1", "x"), (None, None, "y"), (1, "", "x")],
                                  "doc_id long, text string, spans string")
