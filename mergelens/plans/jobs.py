@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mergelens.functions.columns import days_between, parse_instant, pr_number_from_url, text_length, utc_hour
-from mergelens.operators import joins, opening, outcomes, quality, reports, rollups
+from mergelens.operators import (
+    co_changes,
+    conflicts,
+    decisions,
+    joins,
+    opening,
+    outcomes,
+    quality,
+    reports,
+    review_network,
+    rollups,
+)
 from mergelens.operators.features import (
     acceptance_label as label_expr,
     agent_categories,
@@ -358,3 +369,39 @@ def backtest_acceptance_at_opening(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, ["pr", "pr_commits", "pr_commit_details"])
     return opening.backtest_by_month(opening.opening_time_features(
         t["pr"], t["pr_commits"], t["pr_commit_details"], keep=["created_at", "closed_at"]))
+
+
+# ---- decisions and conflicts -------------------------------------------------
+
+def merge_survival_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """What share of each agent's PRs is merged, and what share still open, within any number of days."""
+    return decisions.merge_survival_by_agent(_pr(spark, root, parse=False))
+
+
+def acceptance_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Acceptance for every combination of agent, repository language and task type, with subtotals."""
+    t = _tables(spark, root, ["pr", "repo", "pr_task_type"])
+    return decisions.acceptance_cube(t["pr"], t["repo"], t["pr_task_type"])
+
+
+def acceptance_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The periods between lasting changes of each agent's acceptance rate."""
+    return decisions.acceptance_shifts(_pr(spark, root))
+
+
+def overlapping_pr_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per PR, how many others are open at the same time and how many of them change the same files."""
+    details = reader.read_table(spark, root, "pr_commit_details")
+    return conflicts.overlapping_pr_conflicts(_pr(spark, root, parse=False), details, fresh_path(spark, "conflicts"))
+
+
+def files_changed_together(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of files, and of folders, that keep changing in the same PRs."""
+    t = _tables(spark, root, ["pr", "pr_commit_details"])
+    return co_changes.files_changed_together(t["pr"], t["pr_commit_details"])
+
+
+def reviewer_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewers ranked by how many authors rely on them, above all authors who are sought-after reviewers."""
+    t = _tables(spark, root, ["pr", "pr_reviews"])
+    return review_network.reviewer_influence(t["pr"], t["pr_reviews"])

@@ -547,3 +547,56 @@ SELECT m.id, m.agent, coalesce(m.accepted_pr, 0) AS accepted_pr, CAST(length(coa
                       ('repo_id', 'repo_closed', ''), ('repo_id', 'repo_accepted', ' AND o.accepted_pr = 1')])}
 FROM merged m LEFT JOIN per_pr ON per_pr.id = m.id WHERE m.created_ts IS NOT NULL
 """
+
+MERGE_SURVIVAL_BY_AGENT = f"""
+WITH {_MERGED}, ends AS (
+  SELECT m.agent, m.accepted_pr = 1 AS is_merged, coalesce(m.accepted_pr, 0) = 0 AND p.closed_at IS NOT NULL AS is_rejected,
+         created_ts, CASE WHEN m.accepted_pr = 1 THEN merged_ts WHEN p.closed_at IS NOT NULL THEN closed_ts
+                          ELSE (SELECT max({_instant('updated_at')}) FROM pull_request) END AS end_ts
+  FROM merged m JOIN pull_request p USING (id)
+), waits AS (
+  SELECT *, CAST((epoch_us(end_ts) - epoch_us(created_ts)) // 86400000000 AS INTEGER) AS day FROM ends WHERE end_ts >= created_ts
+), days AS (
+  SELECT agent, day, count(*) FILTER (is_merged) AS merged, count(*) FILTER (is_rejected) AS rejected
+  FROM waits GROUP BY agent, day HAVING merged + rejected > 0
+), risk AS (
+  SELECT *, (SELECT count(*) FROM waits w WHERE w.agent IS NOT DISTINCT FROM d.agent AND w.day >= d.day) AS at_risk FROM days d
+), opened AS (
+  SELECT *, product(1 - (merged + rejected) / at_risk) OVER (PARTITION BY agent ORDER BY day) AS open_share FROM risk
+), shares AS (
+  SELECT *, merged / at_risk * coalesce(lag(open_share) OVER (PARTITION BY agent ORDER BY day), 1) AS now FROM opened
+)
+SELECT agent, day, at_risk, merged, rejected, open_share, sum(now) OVER (PARTITION BY agent ORDER BY day) AS merged_share
+FROM shares
+"""
+
+ACCEPTANCE_CUBE = f"""
+WITH {_MERGED}, typed AS (
+  SELECT DISTINCT m.id, m.agent, r.language, coalesce(m.accepted_pr, 0) AS accepted_pr,
+         coalesce(lower(trim(t.type)), 'unknown') AS task_type
+  FROM merged m LEFT JOIN repository r ON r.id = m.repo_id LEFT JOIN pr_task_type t ON t.pr_id = m.id
+)
+SELECT grouping(agent) = 0 AS by_agent, grouping(language) = 0 AS by_language, grouping(task_type) = 0 AS by_task_type,
+       agent, language, task_type, count(DISTINCT id) AS prs, count(DISTINCT id) FILTER (accepted_pr = 1) AS accepted,
+       count(DISTINCT id) FILTER (accepted_pr = 1) / count(DISTINCT id) AS acceptance_rate
+FROM typed GROUP BY CUBE (agent, language, task_type)
+"""
+
+OVERLAPPING_PR_CONFLICTS = f"""
+WITH {_MERGED}, spans AS (
+  SELECT m.id, m.repo_id, created_ts, coalesce(closed_ts, 'infinity'::TIMESTAMP) AS end_ts
+  FROM merged m JOIN pull_request p USING (id)
+  WHERE created_ts IS NOT NULL AND (p.closed_at IS NULL OR closed_ts > created_ts)
+), files AS (SELECT DISTINCT pr_id, filename FROM pr_commit_details WHERE filename IS NOT NULL),
+alongside AS (
+  SELECT a.id, b.id AS other FROM spans a JOIN spans b
+  ON a.repo_id = b.repo_id AND a.id <> b.id AND a.created_ts < b.end_ts AND b.created_ts < a.end_ts
+), shared AS (
+  SELECT o.id, o.other, f.filename FROM alongside o JOIN files f ON f.pr_id = o.id
+  JOIN files g ON g.pr_id = o.other AND g.filename = f.filename
+)
+SELECT id, (SELECT count(*) FROM alongside o WHERE o.id = s.id) AS overlapping_prs,
+       (SELECT count(DISTINCT other) FROM shared o WHERE o.id = s.id) AS conflicting_prs,
+       (SELECT count(DISTINCT filename) FROM shared o WHERE o.id = s.id) AS contested_files
+FROM spans s
+"""

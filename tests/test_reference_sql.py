@@ -60,6 +60,9 @@ CASES = {
     "rework_after_merge_by_agent": (jobs.rework_after_merge_by_agent, ref.REWORK_AFTER_MERGE_BY_AGENT),
     "agent_effect_adjusted": (jobs.agent_effect_adjusted, ref.AGENT_EFFECT_ADJUSTED),
     "opening_time_features": (jobs.opening_time_features, ref.OPENING_TIME_FEATURES),
+    "merge_survival_by_agent": (jobs.merge_survival_by_agent, ref.MERGE_SURVIVAL_BY_AGENT),
+    "acceptance_cube": (jobs.acceptance_cube, ref.ACCEPTANCE_CUBE),
+    "overlapping_pr_conflicts": (jobs.overlapping_pr_conflicts, ref.OVERLAPPING_PR_CONFLICTS),
 }
 
 
