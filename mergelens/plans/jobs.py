@@ -21,6 +21,7 @@ from mergelens.operators import (
     joins,
     opening,
     outcomes,
+    patterns,
     quality,
     reports,
     review_network,
@@ -35,6 +36,7 @@ from mergelens.operators.features import (
     filter_by_agent as agent_filter,
     sanitize,
 )
+from mergelens.operators.reviewer_days import ReviewerDays
 from mergelens.session import fresh_path
 from mergelens.sources import reader
 from mergelens.sources.schemas import FEATURE_TABLES, MODEL_TABLES, TABLES
@@ -405,3 +407,17 @@ def reviewer_influence(spark: SparkSession, root: str) -> DataFrame:
     """Reviewers ranked by how many authors rely on them, above all authors who are sought-after reviewers."""
     t = _tables(spark, root, ["pr", "pr_reviews"])
     return review_network.reviewer_influence(t["pr"], t["pr_reviews"])
+
+
+def timeline_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of events that typically precede a merge or a rejection."""
+    t = _tables(spark, root, ["pr", "pr_timeline"])
+    return patterns.timeline_patterns(t["pr"], t["pr_timeline"])
+
+
+def reviewers_over_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """How many people reviewed each agent's PRs in the week, four weeks and 90 days before each day."""
+    t = _tables(spark, root, ["pr", "pr_reviews"])
+    days = ReviewerDays(spark, fresh_path(spark, "reviewer-days"))
+    days.add(t["pr"], t["pr_reviews"])
+    return days.count()
