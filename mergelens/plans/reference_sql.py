@@ -600,3 +600,31 @@ SELECT id, (SELECT count(*) FROM alongside o WHERE o.id = s.id) AS overlapping_p
        (SELECT count(DISTINCT filename) FROM shared o WHERE o.id = s.id) AS contested_files
 FROM spans s
 """
+
+REVIEW_SESSIONS = """
+WITH actions AS (
+  SELECT DISTINCT "user" AS reviewer, submitted_at AS done_at, 1 AS review, id, pr_id FROM pr_reviews
+  WHERE "user" IS NOT NULL AND submitted_at IS NOT NULL
+  UNION ALL SELECT DISTINCT "user", created_at, 0, id, NULL FROM pr_review_comments_v2
+  WHERE "user" IS NOT NULL AND created_at IS NOT NULL
+), starts AS (
+  SELECT *, CAST(coalesce(done_at - lag(done_at) OVER (PARTITION BY reviewer ORDER BY done_at) > INTERVAL 60 MINUTE, true) AS INTEGER) AS first
+  FROM actions
+), numbered AS (SELECT *, sum(first) OVER (PARTITION BY reviewer ORDER BY done_at) AS session FROM starts)
+SELECT reviewer, min(done_at) AS started_at, max(done_at) AS ended_at, CAST(sum(review) AS BIGINT) AS reviews,
+       CAST(sum(1 - review) AS BIGINT) AS comments, count(DISTINCT pr_id) AS reviewed_prs
+FROM numbered GROUP BY reviewer, session
+"""
+
+STALLED_PR_ALERTS = """
+WITH ranked AS (
+  SELECT pr_id, created_at, epoch_us(created_at) * 10 + CASE event WHEN 'opened' THEN 1 WHEN 'reopened' THEN 2
+         WHEN 'closed' THEN 3 WHEN 'merged' THEN 4 END AS change
+  FROM pr_timeline
+), activity AS (
+  SELECT DISTINCT pr_id, created_at, max(change) OVER (PARTITION BY pr_id ORDER BY created_at) % 10 AS status FROM ranked
+), next AS (SELECT *, lead(created_at) OVER (PARTITION BY pr_id ORDER BY created_at) AS resumed_at FROM activity)
+SELECT pr_id, created_at AS idle_since, resumed_at FROM next
+WHERE coalesce(status, 1) < 3
+  AND epoch_us(coalesce(resumed_at, (SELECT max(created_at) FROM pr_timeline))) - epoch_us(created_at) >= 14 * 86400000000
+"""

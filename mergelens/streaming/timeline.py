@@ -118,7 +118,7 @@ def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
     return spark.read.parquet(log_path)
 
 
-def stream_source(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, path: str, schema, files_per_batch: int = 1000) -> DataFrame:
     """A Parquet folder read as a stream, ``files_per_batch`` files per
     micro-batch in arrival (modification-time) order."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
