@@ -29,7 +29,7 @@ FILLER = ["A short line", "This is a sentence of ordinary length, which ends wit
 
 def features(block: Block) -> list[str]:
     words = block.text.count(" ") + 1
-    return [*{*block.around}, *(f"near {name}" for name in block.around[-3:]), "any",
+    return [*block.around, *(f"near {name}" for name in block.nearest), "any",
             f"words {min(6, int(math.log2(words)))}", f"linked {round(3 * block.linked)}",
             "stop" if block.text[-1] in ".!?…\"”" else "no stop"]
 
@@ -96,8 +96,10 @@ class Field:
 
 
 def train_field(pages: DataFrame, html_col: str = "html", seed: int = 7) -> Field:
-    """A field trained on labelled pages that carry the text of at most ``SAMPLE`` rows of ``pages``."""
-    rows = pages.select(whole_text(html_col)).limit(SAMPLE).collect()
+    """A field trained on labelled pages that carry the text of at most ``SAMPLE`` rows of ``pages``, those with the
+    smallest hashes, so that the same pages always give the same field."""
+    html = whole_text(html_col)
+    rows = pages.select(html.alias("html")).orderBy(F.xxhash64("html"), "html").limit(SAMPLE).collect()
     texts = [block.text for row in rows for block in leaf_blocks(row[0])] or FILLER
     rng = random.Random(seed)
     made = []

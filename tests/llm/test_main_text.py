@@ -17,6 +17,26 @@ def test_blocks_of_broken_markup():
     assert html_blocks.leaf_blocks("") == [] and html_blocks.leaf_blocks("<p></div>") == []
 
 
+def texts(html):
+    return [b.text for b in html_blocks.leaf_blocks(html)]
+
+
+def test_only_block_elements_part_words():
+    assert texts("<p>fac<big>t</big>s in<img src=a>side<script>x</script>, <ruby>kan<rt>ji</rt></ruby> my<x-y>thing</x-y>s") == [
+        "facts inside, kanji mythings"]
+    assert texts("<b>One<p>Two</b> more</p><a href=x>Three<div>Four</a> five</div>") == ["One", "Two more", "Three", "Four five"]
+
+
+def test_items_without_end_tags_lie_side_by_side():
+    blocks = html_blocks.leaf_blocks("<ul class=x><li>1<li>2<ol class=y><li>3<li>4</ol>5<li>6</ul><dl><dt>7<dd>8<dt>9</dl>"
+                                     "<table><tr><td>10<td>11<tr><th>12</table>13")
+    assert [b.text for b in blocks] == [str(i) for i in range(1, 14)]
+    assert blocks[0].around == blocks[1].around == blocks[5].around == ("<ul>", "x", "<li>")
+    assert blocks[3].nearest == ("<ol>", "y", "<li>") and blocks[12].around == ()
+    many = html_blocks.leaf_blocks("<ul>" + "<li>item" * 100_000 + "<div class=a>deep" * 100_000)
+    assert len(many) == 200_000 and many[-1].around == ("<ul>", "<li>", "<div>", "a")
+
+
 def test_optional_tags_left_out():
     for html in ("<html><head><title>T</title><body><p>One<p>Two</body></html>", "<head><meta name=a><p>One<p>Two",
                  "<title>T</title><p>One<p>Two", "<html><head><title>T</title>One<p>Two</html>",
@@ -28,6 +48,8 @@ def test_optional_tags_left_out():
 
 def test_held_out_pages(spark):
     field = main_text.train_field(spark.createDataFrame([(PAGE,)], "html string"))
+    again = main_text.train_field(spark.createDataFrame([(PAGE,)], "html string"))
+    assert again.weights == field.weights and (again.steps == field.steps).all()
     rng, right, total = random.Random(99), 0, 0
     for _ in range(300):
         html, labels = labelled_page(main_text.FILLER, rng)
