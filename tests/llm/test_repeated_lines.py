@@ -1,3 +1,6 @@
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -27,7 +30,29 @@ def test_empty_table(spark):
     assert repeated_lines.line_digests(docs).collect() == []
 
 
-def test_perfect_hash_numbers_every_key_once():
-    keys = np.unique(np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64))
-    numbers = repeated_lines.PerfectHash(repeated_lines.build_levels(keys)).number(keys)
-    assert sorted(numbers.tolist()) == list(range(len(keys)))
+def test_perfect_hash_numbers_every_digest_once():
+    digests = np.unique(np.random.default_rng(1).integers(0, 2**64, (20_000, 2), np.uint64), axis=0)
+    digests = np.vstack([digests, [[7, 1], [7, 2], [7, 2**63 + 1], [8, 1]]]).astype(np.uint64)  # equal first halves
+    numbers = repeated_lines.PerfectHash(repeated_lines.build_levels(digests)).number(digests)
+    assert sorted(numbers.tolist()) == list(range(len(digests)))
+
+
+@pytest.mark.parametrize("at_once", [4_000_000, 9])
+def test_random_texts_lose_what_a_plain_search_drops(spark, at_once):
+    rng = random.Random(at_once)
+    lines = [f"line of {w} words" for w in "abcdefghijklmnopqrstuvwxyz"] + ["short", "", " \t", "LINE of a WORDS ", "\x1fline of b words"]
+    docs = [(i, "\n".join(rng.choices(lines, k=rng.randint(0, 5)))) for i in range(-20, 20)]
+    owner = {}
+    for i, text in docs:
+        for line in text.split("\n"):
+            owner.setdefault(line.strip(repeated_lines.SPACE).lower(), i)  # ids rise
+    want = {i: "\n".join(line for line in text.split("\n") if len(key := line.strip(repeated_lines.SPACE).lower()) < 10
+                         or owner[key] == i) for i, text in docs}
+    rng.shuffle(docs)
+    got = repeated_lines.drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), broadcast_lines=at_once)
+    rows = {r.doc_id: r for r in got.collect()}
+    assert {i: r.kept_text for i, r in rows.items()} == want
+    held = Counter(key for _, text in docs for key in {line.strip(repeated_lines.SPACE).lower() for line in text.split("\n")})
+    for i, text in docs:
+        spread = [held[key] for line in text.split("\n") if len(key := line.strip(repeated_lines.SPACE).lower()) >= 10]
+        assert rows[i].most_holders == max([n for n in spread if n > 1], default=0)
