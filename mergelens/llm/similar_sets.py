@@ -39,7 +39,7 @@ CROWD = 1000
 NARROW, WHOLE, WITHOUT_ONE = 0, 1, 2
 PARITY = [f"odd{i}" for i in range(8)]
 #: How often all sets that share a subset are compared with one of them, before pairs are.
-TURNS = 3
+TURNS = 2
 #: Odd multipliers that set a word's hash apart by its place in the n-gram, and a subset's by its segment and band.
 PLACES = np.random.default_rng(13).integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -234,6 +234,7 @@ def similar_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         members = shared.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
         several = members.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("key")
         members = kept(members.join(several, "key"), "unsettled-subsets")
+        shared = members.drop("root")  # components only grow, so the others stay settled
         pairs = one_with_all(members, turn) if turn < TURNS else all_apart(members, sets, least)
         roots = smallest_reachable(similar_pairs(pairs, sets, least).union(roots))
     return known.join(roots, known.id == roots.node, "left").select(

@@ -42,7 +42,7 @@ def texts(seed, lengths, copies):
     return found
 
 
-@pytest.mark.parametrize("turns", [0, 3])
+@pytest.mark.parametrize("turns", [0, 2])
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, turns):
     monkeypatch.setattr(similar_sets, "TURNS", turns)
     found = texts(1, [3, 5, 9, 12, 17, 25, 40, 70], 6) + texts(2, [100, 150, 400], 4) + [None, "", " \n", "a A a a a a a a"]
