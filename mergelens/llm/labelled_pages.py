@@ -28,7 +28,8 @@ OTHER = {
                  ("div", "discussion responses"), ("section", "comment thread")],
     "sharing": [("div", "share social"), ("ul", "tags"), ("div", "author bio byline")],
 }
-LINKED = {"menu", "sharing", "footer"}
+#: How often the text of a region is a link; footers also hold plain notices.
+LINKED = {"menu": 0.9, "sharing": 0.7, "footer": 0.4}
 NOISE = ["", "", "row", "col", "wrapper", "container", "inner", "box", "page", "block", "module", "clearfix"]
 
 
@@ -51,7 +52,7 @@ def labelled_page(texts: list[str], rng: random.Random) -> tuple[str, list[bool]
         parts = []
         for _ in range(rng.choice([1, 1, 2, 3, 5])):
             text = mark(False)
-            if kind in LINKED or rng.random() < 0.2:
+            if rng.random() < LINKED.get(kind, 0.2):
                 text = f"<a href='#'>{text}</a>"
             part = rng.choice(["li", "p", "div", "p"])
             parts.append(f"<article class='comment'><p>{text}</p></article>"

@@ -62,6 +62,10 @@ def test_held_out_pages(spark):
     rows = main_text.extract_main_text(pages, field=field).collect()
     assert [r.text for r in rows] == ["A&B <story> First words. It goeson here, and ends. Last words.", "", ""]
     assert main_text.page_texts(pages.limit(0)).collect() == []
+    plain = ("<body><article><h1>A story</h1><p>It begins with a sentence of ordinary length, as most do.</p></article>"
+             "<footer>&copy; 2024 Site. All texts on this site belong to those who wrote them, with no link here.</footer>")
+    blocks = html_blocks.leaf_blocks(plain)
+    assert field.decode([main_text.features(b) for b in blocks]) == [True, True, False]
 
 
 def test_viterbi_and_marginals_equal_enumeration():
