@@ -96,10 +96,12 @@ class Field:
 
 
 def train_field(pages: DataFrame, html_col: str = "html", seed: int = 7) -> Field:
-    """A field trained on labelled pages that carry the text of at most ``SAMPLE`` rows of ``pages``, those with the
+    """A field trained on labelled pages that carry the text of at most ``SAMPLE`` different pages, those with the
     smallest hashes, so that the same pages always give the same field."""
-    html = whole_text(html_col)
-    rows = pages.select(html.alias("html")).orderBy(F.xxhash64("html"), "html").limit(SAMPLE).collect()
+    hashed = pages.select(whole_text(html_col).alias("html")).withColumn("hash", F.xxhash64("html"))
+    chosen = [r[0] for r in hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE).collect()]
+    rows = hashed.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").select(
+        "html").collect()
     texts = [block.text for row in rows for block in leaf_blocks(row[0])] or FILLER
     rng = random.Random(seed)
     made = []
