@@ -8,6 +8,7 @@ notebook calls; the operators they compose live in ``mergelens.operators``.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,17 @@ from mergelens.operators import (
     co_changes,
     conflicts,
     decisions,
+    forecasts,
     joins,
     opening,
     outcomes,
     patterns,
     quality,
+    recommend,
     reports,
     review_network,
     rollups,
+    words,
 )
 from mergelens.operators.features import (
     acceptance_label as label_expr,
@@ -37,8 +41,8 @@ from mergelens.operators.features import (
     sanitize,
 )
 from mergelens.operators.reviewer_days import ReviewerDays
-from mergelens.session import fresh_path
-from mergelens.sources import reader
+from mergelens.session import fresh_path, shared_path
+from mergelens.sources import fs, reader
 from mergelens.sources.schemas import FEATURE_TABLES, MODEL_TABLES, TABLES
 
 
@@ -373,6 +377,35 @@ def backtest_acceptance_at_opening(spark: SparkSession, root: str) -> DataFrame:
         t["pr"], t["pr_commits"], t["pr_commit_details"], keep=["created_at", "closed_at"]))
 
 
+def _opening_features_by_agent(spark, root, keep):
+    t = _tables(spark, root, ["pr", "pr_commits", "pr_commit_details"])
+    return one_hot(opening.opening_time_features(t["pr"], t["pr_commits"], t["pr_commit_details"], keep=keep))
+
+
+def feature_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How far each month's PRs are from all earlier ones, per opening-time feature."""
+    return forecasts.feature_drift_by_month(_opening_features_by_agent(spark, root, ["created_at"]))
+
+
+def rank_open_prs(spark: SparkSession, root: str) -> DataFrame:
+    """Each repository's open PRs by their chance of acceptance. The model is kept for as long as the tables stay the same."""
+    prints = [fs.file_fingerprint(spark, reader.table_path(root, k)) for k in ("pr", "pr_commits", "pr_commit_details")]
+    digest = hashlib.sha256("\n".join(prints).encode()).hexdigest()[:16]
+    return forecasts.rank_open_prs(_opening_features_by_agent(spark, root, ["state", "repo_id", "html_url"]),
+                                   shared_path(spark, "opening-models", digest))
+
+
+def recommend_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Up to three people for every open PR who know the folders that it changes."""
+    t = _tables(spark, root, ["pr", "pr_commit_details", "pr_reviews"])
+    return recommend.recommend_reviewers(t["pr"], t["pr_commit_details"], t["pr_reviews"])
+
+
+def words_by_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Which words in titles and descriptions go with acceptance or rejection."""
+    return words.words_by_outcome(_pr(spark, root))
+
+
 # ---- decisions and conflicts -------------------------------------------------
 
 def merge_survival_by_agent(spark: SparkSession, root: str) -> DataFrame:

@@ -601,6 +601,62 @@ SELECT id, (SELECT count(*) FROM alongside o WHERE o.id = s.id) AS overlapping_p
 FROM spans s
 """
 
+WORDS_BY_OUTCOME = f"""
+WITH closed AS (
+  SELECT id, accepted_pr AS a, list_distinct(regexp_extract_all(lower(concat_ws(' ', title, body)), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS words
+  FROM (WITH {_MERGED} SELECT m.*, p.state FROM merged m JOIN pull_request p USING (id)) WHERE state = 'closed'
+), sizes AS (SELECT sum(a) AS all_a, sum(1 - a) AS all_r FROM closed),
+counts AS (
+  SELECT word, CAST(sum(a) AS BIGINT) AS accepted_prs, CAST(sum(1 - a) AS BIGINT) AS rejected_prs
+  FROM (SELECT a, unnest(words) AS word FROM closed) GROUP BY word
+), odds AS (
+  SELECT *, ln((accepted_prs + 0.5) / (all_a - accepted_prs + 0.5)) - ln((rejected_prs + 0.5) / (all_r - rejected_prs + 0.5)) AS log_odds
+  FROM counts, sizes
+)
+SELECT word, accepted_prs, rejected_prs, log_odds,
+       log_odds / sqrt(1 / (accepted_prs + 0.5) + 1 / (all_a - accepted_prs + 0.5)
+                       + 1 / (rejected_prs + 0.5) + 1 / (all_r - rejected_prs + 0.5)) AS z
+FROM odds
+"""
+
+RECOMMEND_REVIEWERS = """
+WITH folders AS (
+  SELECT DISTINCT pr_id, CASE WHEN contains(filename, '/') THEN regexp_replace(filename, '/[^/]*$', '') ELSE '' END AS folder
+  FROM pr_commit_details WHERE filename IS NOT NULL
+), reviewed AS (SELECT DISTINCT pr_id, "user" AS reviewer FROM pr_reviews WHERE "user" IS NOT NULL AND submitted_at IS NOT NULL),
+scores AS (
+  SELECT o.id AS pr_id, r.reviewer, count(*) AS score
+  FROM pull_request o JOIN folders f ON f.pr_id = o.id
+  JOIN pull_request p ON p.repo_id = o.repo_id AND p.state = 'closed'
+  JOIN folders g ON g.pr_id = p.id AND g.folder = f.folder JOIN reviewed r ON r.pr_id = p.id
+  WHERE o.state = 'open' AND r.reviewer IS DISTINCT FROM o."user"
+    AND NOT EXISTS (SELECT 1 FROM reviewed d WHERE d.pr_id = o.id AND d.reviewer = r.reviewer)
+  GROUP BY o.id, r.reviewer
+)
+SELECT pr_id, CAST(row_number() OVER (PARTITION BY pr_id ORDER BY score DESC, reviewer) AS INTEGER) AS place, reviewer, score
+FROM scores QUALIFY place <= 3
+"""
+
+FEATURE_DRIFT_BY_MONTH = f"""
+WITH features AS ({OPENING_TIME_FEATURES}), wide AS (
+  SELECT strftime({_instant('p.created_at')}, '%Y-%m') AS month,
+         COLUMNS(f.* EXCLUDE (id, agent, accepted_pr))::DOUBLE,
+         {', '.join(f"CAST(f.agent IS NOT DISTINCT FROM '{v}' AS DOUBLE) AS {n}" for v, n in AGENTS)}
+  FROM features f JOIN pull_request p USING (id)
+), long AS (UNPIVOT wide ON COLUMNS(* EXCLUDE month) INTO NAME feature VALUE value),
+pairs AS (
+  SELECT m.month AS later, feature, value, l.month = m.month AS is_new
+  FROM (SELECT DISTINCT month FROM wide WHERE month > (SELECT min(month) FROM wide)) m JOIN long l ON l.month <= m.month
+), shares AS (
+  SELECT later, feature, count(*) FILTER (is_new) OVER w AS new_until, count(*) FILTER (NOT is_new) OVER w AS old_until,
+         count(*) FILTER (is_new) OVER g AS prs, count(*) FILTER (NOT is_new) OVER g AS earlier_prs
+  FROM pairs WINDOW w AS (PARTITION BY later, feature ORDER BY value), g AS (PARTITION BY later, feature)
+)
+SELECT *, distance > 1.358 * sqrt((prs + earlier_prs) / (prs * earlier_prs)) AS drifted
+FROM (SELECT later AS month, feature, prs, earlier_prs, max(abs(new_until / prs - old_until / earlier_prs)) AS distance
+      FROM shares GROUP BY ALL)
+"""
+
 REVIEW_SESSIONS = """
 WITH actions AS (
   SELECT DISTINCT "user" AS reviewer, submitted_at AS done_at, 1 AS review, id, pr_id FROM pr_reviews

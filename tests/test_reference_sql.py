@@ -63,6 +63,9 @@ CASES = {
     "merge_survival_by_agent": (jobs.merge_survival_by_agent, ref.MERGE_SURVIVAL_BY_AGENT),
     "acceptance_cube": (jobs.acceptance_cube, ref.ACCEPTANCE_CUBE),
     "overlapping_pr_conflicts": (jobs.overlapping_pr_conflicts, ref.OVERLAPPING_PR_CONFLICTS),
+    "words_by_outcome": (jobs.words_by_outcome, ref.WORDS_BY_OUTCOME),
+    "recommend_reviewers": (jobs.recommend_reviewers, ref.RECOMMEND_REVIEWERS),
+    "feature_drift_by_month": (jobs.feature_drift_by_month, ref.FEATURE_DRIFT_BY_MONTH),
 }
 
 
