@@ -1,18 +1,24 @@
 """Streaming jobs over the PR timeline, comments and reviews.
 
-Each job is a Structured Streaming query: state lives in the checkpoint
-folder, and every micro-batch's result is written to its own folder
-(``batch=<id>``) of a log.  Rewriting a batch folder after a restart
-replaces it with the same content, so a replayed batch never counts twice.
-Count logs hold per-batch increments that readers add up; the status log
-holds per-PR maxima that readers reduce with ``max``.
+Each job is a Structured Streaming query that remembers in its checkpoint
+folder which files it has read.  Event counts and PR states live in stored
+tables, of which every micro-batch rewrites the parts that it touches.
+Feature counts live in a log with one folder (``batch=<id>``) of increments
+per micro-batch, which readers add up.  A micro-batch that is repeated after
+a restart gives the same content again, so nothing counts twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mergelens.streaming.parts import PartedTable
+
+#: Parts of the status table.
+STATE_PARTS = 64
 LIFECYCLE_EVENTS = ("opened", "reopened", "closed", "merged")
 # At equal times: merged beats closed beats reopened beats opened.
 EVENT_PRIORITY = {"opened": 1, "reopened": 2, "closed": 3, "merged": 4}
@@ -25,23 +31,12 @@ def utc_date(ts) -> F.Column:
 
 
 def distinct_activity(events: DataFrame) -> DataFrame:
-    """Timeline rows with redeliveries removed, tagged with their UTC day.
-
-    De-duplication is the only stateful step.  It has no watermark, because
-    rows of any age count and may be redelivered; its state holds two hashes
-    per distinct row.  Each micro-batch then adds its per-(day, event)
-    counts to the log.
-    """
+    """One row per distinct timeline row: its event and two hashes, in the part of its UTC day."""
     columns = [F.col(c) for c in events.columns]
     # nulls don't change a hash, so their places are hashed too
     nulls = F.concat(*[F.when(c.isNull(), "1").otherwise("0") for c in columns])
-    deduped = (events.withColumn("_a", F.xxhash64(nulls, *columns)).withColumn("_b", F.xxhash64(*columns[::-1], nulls))
-               .dropDuplicates(["_a", "_b"]))
-    return deduped.select(utc_date(F.col("created_at")).alias("day"), "event")
-
-
-def count_increments(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("day", "event").agg(F.count(F.lit(1)).alias("events"))
+    return events.select("event", F.xxhash64(nulls, *columns).alias("a"), F.xxhash64(*columns[::-1], nulls).alias("b"),
+                         F.coalesce(utc_date(F.col("created_at")).cast("string"), F.lit("none")).alias("part")).distinct()
 
 
 def _priority():
@@ -60,13 +55,12 @@ def latest_state_updates(events: DataFrame) -> DataFrame:
     return lifecycle.groupBy("pr_id").agg(F.max(key).alias("last"))
 
 
-def status_table(updates: DataFrame) -> DataFrame:
-    """pr_id, status and last_change from (pr_id, last) rows of any batches."""
+def status_columns(last: DataFrame) -> DataFrame:
+    """pr_id, status and last_change from each PR's deciding event."""
     status = F.lit(None).cast("string")
     for e, s in STATUS_OF_EVENT.items():
         status = F.when(F.col("last.e") == e, F.lit(s)).otherwise(status)
-    return (updates.groupBy("pr_id").agg(F.max("last").alias("last"))
-            .select("pr_id", status.alias("status"), F.col("last.t").alias("last_change")))
+    return last.select("pr_id", status.alias("status"), F.col("last.t").alias("last_change"))
 
 
 def feature_count_rows(comments: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -92,6 +86,14 @@ def feature_count_increments(batch: DataFrame) -> DataFrame:
                  F.sum("u").cast("long").alias("num_reviewers_unique")))
 
 
+def run_available(stream: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None],
+                  output_mode: str = "append") -> None:
+    """Pass everything available now to ``write``, micro-batch by micro-batch, and wait for it to finish."""
+    query = (stream.writeStream.outputMode(output_mode).foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def _log_writer(path: str, transform=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
@@ -104,11 +106,7 @@ def run_to_log(stream: DataFrame, log_path: str, checkpoint: str, output_mode: s
     """Run a streaming query over everything available now, writing each
     micro-batch (through ``transform``) to its folder of the log, and wait
     for it to finish."""
-    query = (stream.writeStream.outputMode(output_mode)
-             .foreachBatch(_log_writer(log_path, transform))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available(stream, checkpoint, _log_writer(log_path, transform), output_mode)
 
 
 def read_log(spark: SparkSession, log_path: str, schema: str) -> DataFrame:
@@ -127,24 +125,41 @@ def stream_source(spark: SparkSession, path: str, schema, files_per_batch: int =
 
 def pr_activity_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Stream the timeline folder ``source`` into the per-day event counts
-    kept under ``out``; returns the current counts."""
+    kept under ``out``; returns the current counts.
+
+    The distinct rows of each day are stored as hashes, however late they arrive.
+    A batch reads and recounts only the days of its own rows, and no streaming
+    state is held in memory.
+    """
     from mergelens.sources.schemas import TABLES
-    events = stream_source(spark, source, TABLES["pr_timeline"].schema)
-    run_to_log(distinct_activity(events), f"{out}/log", f"{out}/checkpoint",
-               transform=count_increments)
-    log = read_log(spark, f"{out}/log", "day DATE, event STRING, events BIGINT")
-    return log.groupBy("day", "event").agg(F.sum("events").cast("long").alias("events"))
+    seen = PartedTable(spark, f"{out}/seen", "event string, a long, b long")
+    counts = PartedTable(spark, f"{out}/counts", "event string, events long")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        days = seen.merge(batch_id, distinct_activity(batch), lambda rows: rows.distinct())
+        counts.replace(batch_id, days.groupBy("part", "event").agg(F.count("*").alias("events")))
+
+    run_available(stream_source(spark, source, TABLES["pr_timeline"].schema), f"{out}/checkpoint", count)
+    return counts.rows(counts.newest()).select(F.col("part").try_cast("date").alias("day"), "event", "events")
 
 
 def latest_pr_state(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Stream the timeline folder ``source`` into the per-PR status table
-    kept under ``out``; returns the current statuses."""
+    kept under ``out``; returns the current statuses.
+
+    The table is cut into parts by a hash of the PR, and each batch is merged
+    into the parts of its PRs.
+    """
     from mergelens.sources.schemas import TABLES
-    events = stream_source(spark, source, TABLES["pr_timeline"].schema)
-    run_to_log(latest_state_updates(events), f"{out}/log", f"{out}/checkpoint", output_mode="update")
-    log = read_log(spark, f"{out}/log",
-                   "pr_id BIGINT, last STRUCT<t: TIMESTAMP, p: INT, e: STRING>")
-    return status_table(log)
+    states = PartedTable(spark, f"{out}/states", "pr_id long, last struct<t: timestamp, p: int, e: string>")
+    part = F.pmod(F.xxhash64("pr_id"), F.lit(STATE_PARTS)).cast("string")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        states.merge(batch_id, latest_state_updates(batch).withColumn("part", part),
+                     lambda rows: rows.groupBy("pr_id", "part").agg(F.max("last").alias("last")))
+
+    run_available(stream_source(spark, source, TABLES["pr_timeline"].schema), f"{out}/checkpoint", merge)
+    return status_columns(states.read())
 
 
 def pr_feature_counts(spark: SparkSession, comments_source: str, reviews_source: str, out: str) -> DataFrame:

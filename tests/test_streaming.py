@@ -53,6 +53,35 @@ def test_rows_of_any_age_are_counted_once(spark, scratch):
     assert sorted(r.events for r in counts) == [1, 1, 1]
 
 
+def test_a_repeated_batch_changes_a_stored_table_once(spark, scratch):
+    from mergelens.streaming.parts import PartedTable
+
+    table = PartedTable(spark, scratch, "n long")
+
+    def add(batch, *rows):
+        new = spark.createDataFrame(list(rows), "part string, n long")
+        merged = table.merge(batch, new, lambda both: both.groupBy("part").agg(F.sum("n").alias("n")))
+        return sorted((r.part, r.n) for r in merged.collect())
+
+    assert table.read().collect() == [] and add(0) == []
+    assert add(1, ("a", 1), ("2025-01-01", 10)) == [("2025-01-01", 10), ("a", 1)]
+    for _ in range(2):
+        assert add(2, ("a", 4), ("b", 7)) == [("a", 5), ("b", 7)]
+        assert sorted(r.n for r in table.read().collect()) == [5, 7, 10]
+
+
+def test_late_events_correct_the_stored_state(spark, scratch):
+    day = dt.timedelta(days=1)
+    start = dt.datetime(2025, 5, 1)
+    arrivals = [[(1, "merged", start + 3 * day), (2, "opened", start)], [(1, "opened", start), (2, "closed", start)],
+                [(3, "labeled", start), (2, "reopened", start + day)]]
+    for batch in arrivals:
+        spark.createDataFrame([(i, event, None, at, at) for i, event, at in batch], "pr_id long, event string, actor string, "
+                              "created_at timestamp, ingested_at timestamp").write.mode("append").parquet(f"{scratch}/in")
+        states = timeline.latest_pr_state(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted((r.pr_id, r.status) for r in states.collect()) == [(1, "merged"), (2, "open")]
+
+
 def test_newest_version_of_a_pull_request_replaces_the_older_and_survives_compaction(spark, scratch):
     from mergelens.sources.schemas import TABLES
     from mergelens.streaming.upsert import IncrementalFeatures
