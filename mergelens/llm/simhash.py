@@ -150,15 +150,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                          bits: int = 4) -> DataFrame:
     """The rows of ``docs`` with one row of each group that ``near_duplicates`` finds: that of the smallest id."""
-    path = fresh_path(docs.sparkSession, "fingerprints")
-    add_fingerprints(docs, text_col, shingle, keep=[id_col]).write.parquet(path)
-    prints = docs.sparkSession.read.parquet(path)
-    first = group_near(prints, id_col, bits).where("fingerprint = first_print").select(
-        F.col("component_id").alias("__id"), F.col("fingerprint").alias("__print"))
-    marked = add_fingerprints(docs.withColumnRenamed("fingerprint", "__fingerprint"), text_col, shingle)
-    kept = marked.join(first, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("fingerprint") == F.col("__print")),
-                       "left_semi").dropDuplicates([id_col, "fingerprint"])
-    return kept.drop("fingerprint").withColumnRenamed("__fingerprint", "fingerprint").select(docs.columns)
+    path = fresh_path(docs.sparkSession, "fingerprints")  # beside their rows, so that each text is read once
+    add_fingerprints(docs.withColumnRenamed("fingerprint", "__fingerprint"), text_col, shingle).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path).withColumns(
+        {"__file": F.col("_metadata.file_name"), "__row": F.col("_metadata.row_index")})
+    # a null id counts as the largest
+    smallest = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col), "__file", "__row")).alias("at")
+    groups = group_near(rows.select(id_col, "fingerprint"), id_col, bits).where("fingerprint = first_print")
+    first = rows.groupBy("fingerprint").agg(smallest).join(groups, "fingerprint").select("at.__file", "at.__row")
+    kept = rows.join(first, ["__file", "__row"], "left_semi").drop("fingerprint", "__file", "__row")
+    return kept.withColumnRenamed("__fingerprint", "fingerprint").select(docs.columns)
 
 
 def hexadecimal(fingerprint: str) -> Column:
