@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from mergelens.operators import attribution
+from mergelens.operators.scoring import NODE, reached_values
 
 NODE_SCHEMA = ("tree_id INT, node_id INT, feature_index INT, threshold DOUBLE, left_id INT, right_id INT, "
                "cover DOUBLE, p_accepted DOUBLE")
@@ -111,6 +112,24 @@ def test_blocks_of_trees_add_up(spark):
     assert all(math.isclose(whole[k], blocked[k], abs_tol=1e-12) for k in whole)
 
 
+def test_trees_of_any_size_share_one_work_space():
+    rng = random.Random(5)
+    X = np.array([[float(rng.randint(0, 5)) for _ in range(4)] for _ in range(70)])
+    nodes = [_random_tree(rng, 0, 4, depth) for depth in (7, 2, 5)]
+    trees = []
+    for tree in nodes:
+        packed = np.zeros(len(tree), NODE)
+        for _, i, feature, threshold, left, right, cover, value in tree:
+            packed[i] = (-1, -1, -1, 0, cover, value) if left is None else (feature, left, right, threshold, cover, 0)
+        trees.append(packed)
+    work = attribution.work_space(max(map(len, trees)), 4)
+    for tree, packed in zip(nodes, trees):
+        phi, base = attribution.explain_rows(packed, X, work)
+        assert np.allclose(phi.sum(axis=1) + base, reached_values(packed, X), atol=1e-12)
+        for i in (0, 69):
+            assert np.allclose(phi[i], _brute_force([{n[1]: n for n in tree}], X[i], 4), atol=1e-12)
+
+
 def test_summaries(spark):
     attr = spark.createDataFrame(
         [(1, "a", 0.0, 0.5), (2, "a", 1.0, -0.1), (3, "a", 2.0, 0.2), (1, "agent_x", 1.0, 0.3),
