@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +136,22 @@ def test_permuting_the_only_feature_that_counts_halves_the_accuracy(spark):
     assert by_feature["noise"]["importance_mean"] == by_feature["noise"]["importance_std"] == 0.0
 
 
+def test_swapped_columns_send_only_the_rows_that_they_can_change_through_the_tree(monkeypatch):
+    tree = np.array([(0, 1, 2, 0.5, 1, 0), (-1, -1, -1, 0, 1, 0.1), (1, 3, 4, 0.5, 1, 0), (-1, -1, -1, 0, 1, 0.2),
+                     (-1, -1, -1, 0, 1, 0.9)], scoring.NODE)
+    X = np.array([[0.0, 0.0, 0.0], [1.0, 0.0, 0.0], [1.0, 1.0, 0.0], [1.0, 1.0, 1.0]])
+    swaps = [(0, np.array([1.0, 1.0, 0.0, 1.0])), (1, np.array([1.0, 1.0, 1.0, 0.0])), (2, np.ones(4))]
+    expected = [scoring.reached_values(tree, X)]
+    for column, values in swaps:
+        swapped = X.copy()
+        swapped[:, column] = values
+        expected.append(scoring.reached_values(tree, swapped))
+    sent, walk = [], scoring.reached_values
+    monkeypatch.setattr(scoring, "reached_values", lambda tree, X, *more: sent.append(len(X)) or walk(tree, X, *more))
+    assert np.array_equal(scoring.values_after_swaps(tree, X, swaps), expected)
+    assert sent == [4, 2, 2]
+
+
 def test_rows_of_the_fit_are_bounded(spark, scratch):
     rows = spark.range(4000).select("id", (F.col("id") % 2).alias("accepted_pr"), F.rand(1).alias("x"))
     model = forest.fit_forest(rows, ["x"], forest.ForestParams(num_trees=2, max_depth=3, max_rows=400), weight_col=None)
