@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mergelens.operators import model as forest
+from mergelens.operators.scoring import python_partitions
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +48,10 @@ def test_importance_of_nodes_equals_that_of_the_loaded_model(spark, grown):
     for r in forest.importance_of_nodes(grown[3], ["decides", "noise"]).collect():
         assert math.isclose(r.importance, theirs[r.feature], abs_tol=1e-9)
     assert theirs["decides"] > 0.5
+
+
+def test_many_trees_are_spread_over_more_tasks_than_the_cluster_has_partitions(spark, grown):
+    params = forest.ForestParams(num_trees=60, max_depth=2)
+    nodes = forest.grow_forest(grown[0].limit(200), ["decides", "noise"], params, "accepted_pr", None, "id")
+    assert nodes.select("tree").distinct().count() == 60
+    assert len(nodes.inputFiles()) > python_partitions(spark)  # each task that grows trees writes a file
