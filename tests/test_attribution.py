@@ -112,6 +112,15 @@ def test_blocks_of_trees_add_up(spark):
     assert all(math.isclose(whole[k], blocked[k], abs_tol=1e-12) for k in whole)
 
 
+def test_forest_reaches_its_tasks_without_the_driver(spark, monkeypatch):
+    nodes = spark.createDataFrame(_random_tree(random.Random(3), 0, 2, 3), NODE_SCHEMA)
+    rows = spark.createDataFrame([(1, 2.0, 3.0), (None, 0.0, 5.0)], "id BIGINT, a DOUBLE, b DOUBLE")
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", None)
+    found = attribution.shapley_attributions(rows, nodes, ["a", "b"]).collect()
+    assert sorted((r["id"] or 0, r["feature"], r["value"]) for r in found) == [
+        (0, "a", 0.0), (0, "b", 5.0), (1, "a", 2.0), (1, "b", 3.0)]
+
+
 def test_trees_of_any_size_share_one_work_space():
     rng = random.Random(5)
     X = np.array([[float(rng.randint(0, 5)) for _ in range(4)] for _ in range(70)])
