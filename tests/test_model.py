@@ -186,6 +186,16 @@ def test_vectorised_scoring_equals_mllib(spark, trained):
         assert r["prediction"] == int(r["probability"] > 0.5)
 
 
+def test_forest_is_broadcast_once_for_predictions_and_permutations(spark, trained, monkeypatch):
+    tm, _, _ = trained
+    saved, sent = acceptance.TrainedModel(tm.path, tm.features, tm.matrix), []
+    broadcast = scoring.broadcast_trees
+    monkeypatch.setattr(scoring, "broadcast_trees", lambda nodes, *size: sent.append(1) or broadcast(nodes, *size))
+    saved.predict(spark, saved.test_rows())
+    saved.probability(spark)
+    assert len(sent) == 1
+
+
 def test_partly_written_attempt_is_never_loaded(spark, trained):
     import os
     tm, path, root = trained
